@@ -16,9 +16,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .operators import dimensions, facts, marts, staging
+from . import rules
+from .operators import analytics, dimensions, facts, history, marts, quality, staging
 from .plans import storage
+from .schemas import FEEDS, feed_by_table
 from .session import new_work_dir
 from .sources.tables import read_feed
 
@@ -174,3 +177,161 @@ def fct_conversion_funnel(spark, root):
     s = _stager(spark, root)
     return facts.fct_conversion_funnel(s("stg_search_events"), s("stg_impressions"),
                                        s("stg_clicks"), s("stg_purchases"))
+
+
+# Analytics -------------------------------------------------------------------
+
+def position_click_through(spark, root):
+    """Impressions, clicks and click-through at each result position."""
+    s = _stager(spark, root)
+    return analytics.position_click_through(s("stg_impressions"), s("stg_clicks"))
+
+
+def notification_engagement(spark, root):
+    """Notifications sent, opened and open rate per type and channel."""
+    return analytics.notification_engagement(staged(spark, root, "stg_notifications"))
+
+
+def top_search_queries(spark, root):
+    """The ten most frequent normalised queries of each month."""
+    return analytics.top_search_queries(staged(spark, root, "stg_search_events"), 10)
+
+
+def unmatched_item_events(spark, root):
+    """Events whose monthly item key finds no listing, per table and month."""
+    s = _stager(spark, root)
+    return analytics.unmatched_item_events(s("stg_impressions"), s("stg_clicks"),
+                                           s("stg_purchases"), s("stg_items"))
+
+
+def impression_search_link(spark, root):
+    """Each impression linked to its search in the same month, with the delay."""
+    s = _stager(spark, root)
+    return analytics.impression_search_link(s("stg_impressions"), s("stg_search_events"))
+
+
+def dim_dates(spark, root):
+    """Calendar days from the earliest to the latest date in the feeds."""
+    cols = [read_feed(spark, root, name, with_drop_month=False).select(spec.date_col)
+            for name, spec in FEEDS.items()]
+    return analytics.dim_dates(cols)
+
+
+def approx_daily_active_users(spark, root):
+    """Daily impressions and estimated distinct active users."""
+    return analytics.approx_daily_active_users(read_feed(spark, root, "impressions"))
+
+
+def approx_item_unique_viewers(spark, root):
+    """Exact views and estimated distinct viewers per listing."""
+    return analytics.approx_item_unique_viewers(staged(spark, root, "stg_impressions"))
+
+
+def members_snapshot_scd2(spark, root):
+    """Type-2 history of member attributes across monthly drops."""
+    raw = read_feed(spark, root, "users")
+    staged_rows = staging.stg_users(raw, RUN_TS, keep=("drop_month",))
+    return history.members_snapshot_scd2(staged_rows)
+
+
+# Data quality ------------------------------------------------------------------
+
+def latest_drop(spark, root):
+    """The most recent drop month in the members feed (the month just loaded)."""
+    return read_feed(spark, root, "users").agg(F.max("drop_month")).first()[0]
+
+
+def _raw_tables(spark, root):
+    return {FEEDS[n].table: read_feed(spark, root, n) for n in FEEDS}
+
+
+def check_not_null(spark, root):
+    """Null counts for each required column of the raw feeds."""
+    return quality.check_not_null(_raw_tables(spark, root), rules.RAW_NOT_NULL)
+
+
+def check_unique(spark, root):
+    """Key values held by more than one row in raw members and each staged table."""
+    tables = {"members": read_feed(spark, root, "users")}
+    tables.update({n: staged(spark, root, n) for n in staging.STAGED})
+    return quality.check_unique(tables, rules.UNIQUE_KEYS)
+
+
+def check_accepted_values(spark, root):
+    """Enum values outside their accepted lists in the raw feeds."""
+    return quality.check_accepted_values(_raw_tables(spark, root), rules.RAW_ACCEPTED)
+
+
+def check_relationships(spark, root):
+    """Sellers of the seller mart missing from the user dimension."""
+    child = mart_seller_performance(spark, root)
+    parent = dim_users(spark, root)
+    return quality.check_relationships(child, "seller_id", parent, "user_id").select("seller_id")
+
+
+def check_non_negative(spark, root):
+    """Staged purchases with a negative amount."""
+    return quality.check_non_negative(staged(spark, root, "stg_purchases")).select(
+        "purchase_key", "purchase_id", "purchase_date", "purchase_amount")
+
+
+def check_month_loaded(spark, root):
+    """Rows the latest month already holds in purchases, clicks, impressions, searches."""
+    month = latest_drop(spark, root)
+    tables = {t: (read_feed(spark, root, feed_by_table(t).name), feed_by_table(t).date_col)
+              for t in ("purchases", "listing_clicks", "impressions", "search_events")}
+    return quality.check_month_loaded(tables, month)
+
+
+def check_month_non_empty(spark, root):
+    """At least one member signed up in the latest month."""
+    return quality.check_month_non_empty(read_feed(spark, root, "users"), latest_drop(spark, root))
+
+
+def check_purchase_amounts(spark, root):
+    """Raw purchases with a non-positive amount, or a null amount in the latest month."""
+    return quality.check_purchase_amounts(read_feed(spark, root, "purchases"), latest_drop(spark, root))
+
+
+def check_orphan_buyers(spark, root):
+    """The latest month's purchases whose buyer is not a member."""
+    return quality.check_orphan_buyers(read_feed(spark, root, "purchases"),
+                                       read_feed(spark, root, "users"), latest_drop(spark, root))
+
+
+def table_profile(spark, root):
+    """Row count and click-date range of the clicks feed."""
+    return quality.table_profile(read_feed(spark, root, "clicks"), "clicks", "click_date")
+
+
+def row_count_summary(spark, root):
+    """Row counts of the eight raw feeds under their feed names."""
+    return quality.row_count_summary({n: read_feed(spark, root, n) for n in FEEDS})
+
+
+def model_tables(spark, root, as_of=AS_OF, run_ts=RUN_TS):
+    """Full builds of the sixteen staged and model tables, in refresh order."""
+    s = {n: staged(spark, root, n, run_ts) for n in staging.STAGED}
+    out = dict(s)
+    out["dim_users"] = dimensions.dim_users(s["stg_users"], s["stg_lifecycle_events"],
+                                            s["stg_purchases"], s["stg_items"], as_of, run_ts)
+    out["dim_items"] = dimensions.dim_items(s["stg_items"], s["stg_impressions"], s["stg_clicks"], run_ts)
+    out["fct_purchases"] = facts.fct_purchases(s["stg_purchases"], s["stg_items"], run_ts)
+    out["fct_item_engagement"] = facts.fct_item_engagement(s["stg_impressions"], s["stg_clicks"],
+                                                           s["stg_items"], run_ts)
+    out["mart_daily_metrics"] = marts.mart_daily_metrics(
+        s["stg_purchases"], s["stg_items"], s["stg_users"], s["stg_impressions"], s["stg_clicks"], run_ts)
+    out["mart_cohort_retention"] = marts.mart_cohort_retention(s["stg_users"], s["stg_lifecycle_events"],
+                                                               run_ts)
+    out["mart_seller_performance"] = marts.mart_seller_performance(
+        s["stg_items"], s["stg_purchases"], out["fct_item_engagement"], as_of, run_ts)
+    out["mart_category_performance"] = marts.mart_category_performance(
+        s["stg_items"], s["stg_purchases"], out["fct_item_engagement"], run_ts)
+    return out
+
+
+def quality_report(spark, root):
+    """All 91 declared rules over the raw feeds and full model builds."""
+    tables = {n: read_feed(spark, root, n) for n in FEEDS}
+    tables.update(model_tables(spark, root))
+    return quality.quality_report(tables, rules.RULES)

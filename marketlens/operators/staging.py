@@ -24,15 +24,19 @@ def _loaded(run_ts):
     return ts_literal(run_ts).alias(LOADED_AT)
 
 
-def stg_users(raw: DataFrame, run_ts) -> DataFrame:
-    """Members with boolean flags; ``signup_ts`` becomes ``signup_at``."""
+def stg_users(raw: DataFrame, run_ts, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Members with boolean flags; ``signup_ts`` becomes ``signup_at``.
+
+    ``keep`` names raw columns (such as ``drop_month``) carried after the
+    staged columns.
+    """
     c = F.col
     return raw.select(
         c("user_id").cast("long").alias("user_id"), c("email"), c("signup_date"),
         c("signup_ts").alias("signup_at"), c("country"), c("city"), c("age_group"),
         flag("is_seller").alias("is_seller"), c("account_type"), c("signup_channel"),
         c("device_type"), flag("marketing_opt_in").alias("marketing_opt_in"),
-        flag("is_verified").alias("is_verified"), c("status"), _loaded(run_ts))
+        flag("is_verified").alias("is_verified"), c("status"), _loaded(run_ts), *keep)
 
 
 def stg_items(raw: DataFrame, run_ts) -> DataFrame:

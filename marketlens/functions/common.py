@@ -97,4 +97,7 @@ def as_date(value) -> _dt.date:
         return value.date()
     if isinstance(value, _dt.date):
         return value
-    return _dt.date.fromisoformat(str(value)[:10])
+    text = str(value)
+    if len(text) == 7:
+        text += "-01"
+    return _dt.date.fromisoformat(text[:10])

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import rules
-from .operators import analytics, dimensions, facts, history, marts, quality, staging
-from .plans import storage
+from .operators import analytics, dimensions, facts, history, marts, quality, sampling, staging
+from .plans import incremental, refresh, storage
 from .schemas import FEEDS, feed_by_table
 from .session import new_work_dir
+from .sources import csv
 from .sources.tables import read_feed
 
 RUN_TS = dt.datetime(2026, 3, 1, 0, 0, 0)
@@ -335,3 +336,112 @@ def quality_report(spark, root):
     tables = {n: read_feed(spark, root, n) for n in FEEDS}
     tables.update(model_tables(spark, root))
     return quality.quality_report(tables, rules.RULES)
+
+
+# Sampling ----------------------------------------------------------------------
+
+SAMPLE_SEED = 42
+
+
+def sample_weighted(spark, root):
+    """10,000 impressions drawn without replacement, weight 1/sqrt(position)."""
+    imp = read_feed(spark, root, "impressions")
+    return sampling.sample_weighted(imp, 10000, 1.0 / F.sqrt(F.col("position")), SAMPLE_SEED)
+
+
+def sample_exact(spark, root):
+    """A uniform sample of 1,000 listings without replacement."""
+    return sampling.sample_exact(read_feed(spark, root, "items"), 1000, SAMPLE_SEED)
+
+
+def resample_weighted(spark, root):
+    """5,000 member draws with replacement; sellers weigh 4, others 1."""
+    members = read_feed(spark, root, "users")
+    weight = F.when(F.col("is_seller") == 1, F.lit(4)).otherwise(F.lit(1))
+    drawn = sampling.resample_weighted(members.select("user_id", "is_seller", "signup_date"), 5000,
+                                       weight, SAMPLE_SEED)
+    return drawn.select("draw", "user_id", "is_seller", "signup_date")
+
+
+# Incremental refresh -------------------------------------------------------------
+
+def incremental_filter(spark, root):
+    """The latest drop of impressions, keeping rows dated after the earlier drops' mark."""
+    imp = read_feed(spark, root, "impressions")
+    month = imp.agg(F.max("drop_month")).first()[0]
+    target = imp.where(F.col("drop_month") < F.lit(month))
+    source = imp.where(F.col("drop_month") == F.lit(month))
+    mark = incremental.high_water_mark(target, "impression_date")
+    return incremental.incremental_filter(source, mark, "impression_date", 0)
+
+
+def incremental_upsert(spark, root):
+    """Staged members of the latest drop merged into those of the earlier drops."""
+    raw = read_feed(spark, root, "users")
+    month = raw.agg(F.max("drop_month")).first()[0]
+    target = staging.stg_users(raw.where(F.col("drop_month") < F.lit(month)), RUN_TS)
+    batch = staging.stg_users(raw.where(F.col("drop_month") == F.lit(month)), RUN_TS)
+    work = new_work_dir(spark, "upsert")
+    refresh.write_model(target, work, "stg_users")
+    refresh.upsert_stored(spark, work, "stg_users", batch, ["user_id"])
+    return storage.read_stored(spark, work, "stg_users")
+
+
+def partitioned_clustered_write(spark, root):
+    """Staged clicks stored by click month, sorted by date, user and item, read back."""
+    work = new_work_dir(spark, "clicks")
+    clicks = staged(spark, root, "stg_clicks")
+    storage.write_partitioned(clicks, work, "stg_clicks", "click_date", ("user_id", "item_id"))
+    return storage.read_stored(spark, work, "stg_clicks").select(*clicks.columns)
+
+
+def _history_raw(spark, root, upto=None):
+    feeds = {n: read_feed(spark, root, n) for n in FEEDS}
+    if upto is not None:
+        feeds = {n: df.where(F.col("drop_month") <= F.lit(upto)) for n, df in feeds.items()}
+    return {n: df.drop("drop_month") for n, df in feeds.items()}
+
+
+def drop_months(spark, root):
+    """The drop months present in the members feed, in order."""
+    rows = read_feed(spark, root, "users").select("drop_month").distinct().collect()
+    return sorted(r[0] for r in rows if r[0] is not None)
+
+
+def replay_refresh(spark, root, work, lookback_days=0, as_of=AS_OF, run_ts=RUN_TS):
+    """Run the incremental refresh once after each drop, in drop order."""
+    tables = None
+    for month in drop_months(spark, root):
+        tables = refresh.refresh_models(spark, _history_raw(spark, root, month), work, as_of, run_ts,
+                                        lookback_days=lookback_days)
+    return tables
+
+
+def refresh_models(spark, root):
+    """Monthly incremental refresh replayed over every drop; row counts of the 16 tables."""
+    work = new_work_dir(spark, "refresh")
+    tables = replay_refresh(spark, root, work)
+    return refresh.row_counts(spark, tables)
+
+
+def refresh_models_full(spark, root):
+    """Full rebuild of the 16 tables from every raw row; their row counts."""
+    work = new_work_dir(spark, "full")
+    tables = refresh.refresh_models(spark, _history_raw(spark, root), work, AS_OF, RUN_TS, full_refresh=True)
+    return refresh.row_counts(spark, tables)
+
+
+LOOKBACK_DAYS = 35
+
+
+def late_row_lookback_refresh(spark, root):
+    """Incremental refresh with a 35-day lookback; the daily KPI table as stored."""
+    work = new_work_dir(spark, "lookback")
+    tables = replay_refresh(spark, root, work, lookback_days=LOOKBACK_DAYS)
+    return tables["mart_daily_metrics"].select(*marts.DAILY_COLUMNS)
+
+
+def csv_export_monthly(spark, root):
+    """All eight feeds written as monthly headed-CSV drops; rows per feed and month."""
+    work = new_work_dir(spark, "export")
+    return csv.csv_export_monthly(spark, {n: read_feed(spark, root, n) for n in FEEDS}, work)

@@ -445,3 +445,24 @@ def csv_export_monthly(spark, root):
     """All eight feeds written as monthly headed-CSV drops; rows per feed and month."""
     work = new_work_dir(spark, "export")
     return csv.csv_export_monthly(spark, {n: read_feed(spark, root, n) for n in FEEDS}, work)
+
+
+# Streaming ---------------------------------------------------------------------
+
+def streaming_item_engagement(spark, root):
+    """Item-day impression and click counts kept current from two streams."""
+    from .streaming import engagement
+    out = new_work_dir(spark, "stream-items")
+    return engagement.streaming_item_engagement(
+        spark, engagement.table_stream(spark, root, "impressions"),
+        engagement.table_stream(spark, root, "clicks"), out)
+
+
+def streaming_daily_kpis(spark, root):
+    """Daily impressions, active users, clicks, purchases and GMV from three streams."""
+    from .streaming import engagement
+    out = new_work_dir(spark, "stream-kpis")
+    return engagement.streaming_daily_kpis(
+        spark, engagement.table_stream(spark, root, "impressions"),
+        engagement.table_stream(spark, root, "clicks"),
+        engagement.table_stream(spark, root, "purchases"), out)

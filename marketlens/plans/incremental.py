@@ -40,18 +40,25 @@ def incremental_filter(source: DataFrame, mark, column: str, lookback_days: int
     return source.where(F.col(column) > date_literal(since))
 
 
-def incremental_upsert(target: DataFrame | None, batch: DataFrame, keys: list[str]) -> DataFrame:
+def incremental_upsert(target: DataFrame | None, batch: DataFrame, keys: list[str],
+                       null_safe: bool = False) -> DataFrame:
     """Batch rows replace target rows with an equal key; the rest are inserted.
 
     Keys match only when all are equal and non-null, so target rows with a
     null key stay. Every target copy of a matched key goes and every batch
     row is inserted, repeats included. Only the batch's distinct keys are
-    shuffled against the target.
+    shuffled against the target. With ``null_safe`` a null key part
+    matches a null, for state tables where null is a real group.
     """
     if target is None:
         return batch
     if not keys:
         raise ValueError("an upsert needs at least one key column")
+    if null_safe:
+        batch_keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+        cond = reduce(lambda a, b: a & b, [target[k].eqNullSafe(batch_keys[f"_k_{k}"]) for k in keys])
+        kept = target.join(batch_keys, cond, "left_anti")
+        return kept.unionByName(batch.select(*target.columns))
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     batch_keys = batch.select(*keys).where(present).distinct()
     kept = target.join(batch_keys, keys, "left_anti")

@@ -332,9 +332,15 @@ def model_tables(spark, root, as_of=AS_OF, run_ts=RUN_TS):
 
 
 def quality_report(spark, root):
-    """All 91 declared rules over the raw feeds and full model builds."""
+    """All 91 declared rules over the raw feeds and the stored full model builds.
+
+    The sixteen tables are built and stored once (as after a model run), so
+    each model is computed once however many rules read it.
+    """
+    work = new_work_dir(spark, "quality")
     tables = {n: read_feed(spark, root, n) for n in FEEDS}
-    tables.update(model_tables(spark, root))
+    tables.update(refresh.refresh_models(spark, _history_raw(spark, root), work, AS_OF, RUN_TS,
+                                         full_refresh=True))
     return quality.quality_report(tables, rules.RULES)
 
 

@@ -19,9 +19,13 @@ def row_text(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
 
 
-def uniform(seed: int, *parts: Column) -> Column:
-    """A draw in (0, 1) from the MD5 of the seed and the given values."""
-    text = F.concat_ws("|", F.lit(str(seed)), *[p.cast("string") for p in parts])
+def uniform(seed, *parts: Column) -> Column:
+    """A draw in (0, 1) from the MD5 of the seed and the given values.
+
+    ``seed`` is an integer or a column of seeds.
+    """
+    seed_text = seed.cast("string") if isinstance(seed, Column) else F.lit(str(seed))
+    text = F.concat_ws("|", seed_text, *[p.cast("string") for p in parts])
     bits = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("double")
     return (bits + F.lit(0.5)) / F.lit(_SPAN)
 

@@ -472,3 +472,13 @@ def streaming_daily_kpis(spark, root):
         spark, engagement.table_stream(spark, root, "impressions"),
         engagement.table_stream(spark, root, "clicks"),
         engagement.table_stream(spark, root, "purchases"), out)
+
+
+def realtime_event_stream(spark, root):
+    """Impressions, clicks and purchases published as events to a bus, consumed into daily KPIs."""
+    from .streaming import engagement, events
+    work = new_work_dir(spark, "events")
+    return events.realtime_event_stream(
+        spark, engagement.table_stream(spark, root, "impressions"),
+        engagement.table_stream(spark, root, "clicks"),
+        engagement.table_stream(spark, root, "purchases"), work)

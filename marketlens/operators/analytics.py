@@ -74,18 +74,29 @@ def unmatched_item_events(impressions: DataFrame, clicks: DataFrame, purchases:
 
 
 def impression_search_link(impressions: DataFrame, searches: DataFrame) -> DataFrame:
-    """Each impression with the search it came from, found in the impression's month."""
+    """Each impression with the search it came from, found in the impression's month.
+
+    Impressions without a search id would all share one key per month and
+    can match no search (searches always carry an id), so they bypass the
+    join instead of piling into one task; every other impression is joined
+    on the monthly search key.
+    """
     c = F.col
     imp = impressions.select(
-        "impression_key", "user_id", "impression_timestamp",
+        "impression_key", "user_id", "impression_timestamp", "search_id",
         monthly_key("search_id", "impression_date").alias("link_key"))
-    srch = searches.select(c("search_key").alias("link_key"), "search_key", "query_normalized",
-                           "searched_at")
-    joined = imp.join(srch, "link_key", "left")
+    srch = searches.where(c("search_id").isNotNull()).select(
+        c("search_key").alias("link_key"), "search_key", "query_normalized", "searched_at")
+    joined = imp.where(c("search_id").isNotNull()).join(srch, "link_key", "left")
     delay = F.timestamp_diff("SECOND", c("searched_at"), c("impression_timestamp"))
-    return joined.select("impression_key", "user_id", "search_key", "query_normalized",
-                         F.when(c("search_key").isNotNull(), delay).cast("long")
-                         .alias("seconds_after_search"))
+    linked = joined.select("impression_key", "user_id", "search_key", "query_normalized",
+                           F.when(c("search_key").isNotNull(), delay).cast("long")
+                           .alias("seconds_after_search"))
+    unlinked = imp.where(c("search_id").isNull()).select(
+        "impression_key", "user_id", F.lit(None).cast("string").alias("search_key"),
+        F.lit(None).cast("string").alias("query_normalized"),
+        F.lit(None).cast("long").alias("seconds_after_search"))
+    return linked.unionByName(unlinked)
 
 
 def dim_dates(date_columns: list[DataFrame]) -> DataFrame:

@@ -68,10 +68,13 @@ def upsert_stored(spark: SparkSession, root: str, name: str, batch: DataFrame, k
 
     ``since`` is the date all batch rows lie after (the refresh mark minus
     its lookback); only months from its month on are read, merged and
-    rewritten (dynamic partition overwrite), so the partition filter prunes
-    the scan. The merged rows are checkpointed first, since they are read
-    from the very files being replaced. A table whose key can move between
-    months, or whose schema differs from the batch's, is rewritten whole.
+    rewritten, so the partition filter prunes the scan. A dynamic partition
+    overwrite stages its files and swaps the touched months in only when the
+    job commits, so the old files stay readable for the whole job, retried
+    tasks included. A table whose key can move between months, or whose
+    schema differs from the batch's, is rewritten whole; a whole overwrite
+    clears the folder before it runs, so those merged rows are checkpointed
+    to the shared checkpoint folder first.
     """
     layout = LAYOUTS[name]
     target = storage.read_stored_or_none(spark, root, name)
@@ -88,7 +91,7 @@ def upsert_stored(spark: SparkSession, root: str, name: str, batch: DataFrame, k
     stored = storage.read_stored(spark, root, name, with_partition=True)
     first_month = as_date(since).replace(day=1)
     touched = stored.where(F.col(storage.PARTITION_COL) >= date_literal(first_month))
-    merged = incremental_upsert(touched.drop(storage.PARTITION_COL), batch, keys).checkpoint(eager=True)
+    merged = incremental_upsert(touched.drop(storage.PARTITION_COL), batch, keys)
     storage.write_partitioned(merged, root, name, layout.date_col, layout.cluster_by,
                               mode="overwrite", dynamic=True)
 

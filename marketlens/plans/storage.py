@@ -52,12 +52,14 @@ def with_month(df: DataFrame, date_col: str) -> DataFrame:
 def laid_out(df: DataFrame, date_col: str, cluster_by=()) -> DataFrame:
     """Rows grouped by month partition and sorted by date and cluster columns.
 
-    A range repartition on (month, date) gives each task a contiguous slice
-    of days, so a month is written by few tasks as few, sorted files, and a
-    big month is still split across tasks instead of landing in one.
+    A rebalance on (month, date) sends each day to one task, and adaptive
+    execution splits days that are too big and merges ones that are too
+    small, so files come out near the advisory size without a sampling
+    pass over the data. Each task then sorts its rows by month, date and
+    cluster columns, which keeps Parquet row-group statistics tight.
     """
     keyed = with_month(df, date_col)
-    return (keyed.repartitionByRange(PARTITION_COL, date_col)
+    return (keyed.hint("rebalance", PARTITION_COL, date_col)
                  .sortWithinPartitions(PARTITION_COL, date_col, *cluster_by))
 
 

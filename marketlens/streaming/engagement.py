@@ -40,7 +40,8 @@ def table_stream(spark: SparkSession, root: str, feed: str, max_files: int | Non
 def _merge_state(spark, batch: DataFrame, root: str, name: str, keys: list[str], date_col: str) -> None:
     """Merge absolute rows into a stored table partitioned by month of ``date_col``.
 
-    Only the months the batch touches are read, merged and rewritten.
+    Only the months the batch touches are read, merged and rewritten, by a
+    dynamic partition overwrite that swaps them in when its job commits.
     """
     stored = storage.read_stored_or_none(spark, root, name)
     if stored is None:
@@ -49,7 +50,7 @@ def _merge_state(spark, batch: DataFrame, root: str, name: str, keys: list[str],
     months = [r[0] for r in batch.select(F.trunc(date_col, "month")).distinct().collect()]
     touched = (storage.read_stored(spark, root, name, with_partition=True)
                .where(F.col(storage.PARTITION_COL).isin(months)).drop(storage.PARTITION_COL))
-    merged = incremental_upsert(touched, batch, keys, null_safe=True).checkpoint(eager=True)
+    merged = incremental_upsert(touched, batch, keys, null_safe=True)
     storage.write_partitioned(merged, root, name, date_col, dynamic=True)
 
 
@@ -138,12 +139,11 @@ def daily_kpis_from_state(state: DataFrame) -> DataFrame:
         .alias("gross_merchandise_value"))
 
 
-def streaming_daily_kpis(spark: SparkSession, impressions: DataFrame, clicks: DataFrame,
-                         purchases: DataFrame, out_root: str) -> DataFrame:
-    """Daily impressions, active users, clicks, purchases and GMV from three streams."""
+def kpis_from_events(spark: SparkSession, events: DataFrame, out_root: str) -> DataFrame:
+    """Maintain the daily KPI table from (metric_date, kind, user_key, amount) rows."""
     keys = ["metric_date", "kind", "user_key"]
-    state = daily_kpi_events(impressions, clicks, purchases).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").cast(MONEY_TOTAL).alias("amount"))
+    state = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                      F.sum("amount").cast(MONEY_TOTAL).alias("amount"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -159,6 +159,12 @@ def streaming_daily_kpis(spark: SparkSession, impressions: DataFrame, clicks: Da
     return storage.read_stored(spark, out_root, "daily_kpis").select(*DAILY_KPI_COLUMNS)
 
 
+def streaming_daily_kpis(spark: SparkSession, impressions: DataFrame, clicks: DataFrame,
+                         purchases: DataFrame, out_root: str) -> DataFrame:
+    """Daily impressions, active users, clicks, purchases and GMV from three streams."""
+    return kpis_from_events(spark, daily_kpi_events(impressions, clicks, purchases), out_root)
+
+
 def ingest_new_drops(spark: SparkSession, drops_root: str, feed: str, target: str, checkpoint: str,
                      max_files: int | None = None) -> DataFrame:
     """Append each newly arrived monthly file of ``feed`` to ``target`` exactly once.

@@ -82,3 +82,16 @@ def test_stream_state_keeps_null_users_once(spark):
         f"{tmp}/out").collect()
     assert len(got) == 1
     assert got[0]["impressions"] == 3 and got[0]["unique_viewers"] == 1 and got[0]["clicks"] == 0
+
+
+def test_event_bus_consumer_matches_direct_streams(spark, odd):
+    from marketlens.streaming import events
+    work = tempfile.mkdtemp(prefix="bus-")
+    got = events.realtime_event_stream(
+        spark, engagement.table_stream(spark, odd, "impressions"),
+        engagement.table_stream(spark, odd, "clicks"), engagement.table_stream(spark, odd, "purchases"), work)
+    direct = jobs.streaming_daily_kpis(spark, odd)
+    assert got.exceptAll(direct).count() == 0 and direct.exceptAll(got).count() == 0
+    bus = spark.read.parquet(f"{work}/bus")
+    n = sum(spark.read.parquet(f"{odd}/{t}.parquet").count() for t in ("impressions", "listing_clicks", "purchases"))
+    assert bus.count() == n

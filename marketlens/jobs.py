@@ -310,27 +310,6 @@ def row_count_summary(spark, root):
     return quality.row_count_summary({n: read_feed(spark, root, n) for n in FEEDS})
 
 
-def model_tables(spark, root, as_of=AS_OF, run_ts=RUN_TS):
-    """Full builds of the sixteen staged and model tables, in refresh order."""
-    s = {n: staged(spark, root, n, run_ts) for n in staging.STAGED}
-    out = dict(s)
-    out["dim_users"] = dimensions.dim_users(s["stg_users"], s["stg_lifecycle_events"],
-                                            s["stg_purchases"], s["stg_items"], as_of, run_ts)
-    out["dim_items"] = dimensions.dim_items(s["stg_items"], s["stg_impressions"], s["stg_clicks"], run_ts)
-    out["fct_purchases"] = facts.fct_purchases(s["stg_purchases"], s["stg_items"], run_ts)
-    out["fct_item_engagement"] = facts.fct_item_engagement(s["stg_impressions"], s["stg_clicks"],
-                                                           s["stg_items"], run_ts)
-    out["mart_daily_metrics"] = marts.mart_daily_metrics(
-        s["stg_purchases"], s["stg_items"], s["stg_users"], s["stg_impressions"], s["stg_clicks"], run_ts)
-    out["mart_cohort_retention"] = marts.mart_cohort_retention(s["stg_users"], s["stg_lifecycle_events"],
-                                                               run_ts)
-    out["mart_seller_performance"] = marts.mart_seller_performance(
-        s["stg_items"], s["stg_purchases"], out["fct_item_engagement"], as_of, run_ts)
-    out["mart_category_performance"] = marts.mart_category_performance(
-        s["stg_items"], s["stg_purchases"], out["fct_item_engagement"], run_ts)
-    return out
-
-
 def quality_report(spark, root):
     """All 91 declared rules over the raw feeds and the stored full model builds.
 
@@ -427,14 +406,14 @@ def refresh_models(spark, root):
     """Monthly incremental refresh replayed over every drop; row counts of the 16 tables."""
     work = new_work_dir(spark, "refresh")
     tables = replay_refresh(spark, root, work)
-    return refresh.row_counts(spark, tables)
+    return refresh.row_counts(tables)
 
 
 def refresh_models_full(spark, root):
     """Full rebuild of the 16 tables from every raw row; their row counts."""
     work = new_work_dir(spark, "full")
     tables = refresh.refresh_models(spark, _history_raw(spark, root), work, AS_OF, RUN_TS, full_refresh=True)
-    return refresh.row_counts(spark, tables)
+    return refresh.row_counts(tables)
 
 
 LOOKBACK_DAYS = 35

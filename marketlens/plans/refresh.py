@@ -193,7 +193,7 @@ def _store_incremental(spark, root, name, batch, keys, full_refresh, since):
         upsert_stored(spark, root, name, batch, keys, since)
 
 
-def row_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, row_count`` for each table, in one union of counts."""
     from ..operators.quality import row_count_summary
     return row_count_summary(tables)

@@ -3,11 +3,12 @@
 Each ``<name>.sql`` file computes the result of the job of the same name
 over views named after the raw tables (``members``, ``listings``, ...).
 ``{{staging}}`` in a file stands for the staged-table definitions of
-``staging.sql``.
+``staging.sql``, and ``{{query:NAME}}`` for the whole query of ``NAME.sql``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -19,6 +20,7 @@ def available() -> list[str]:
 
 def load(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text()
+    text = re.sub(r"\{\{query:(\w+)\}\}", lambda m: load(m.group(1)), text)
     if "{{staging}}" in text:
         staging = (_HERE / "staging.sql").read_text()
         staging = "\n".join(line for line in staging.splitlines() if not line.startswith("--"))

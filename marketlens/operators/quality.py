@@ -84,27 +84,22 @@ def check_non_negative(purchases: DataFrame, column: str = "purchase_amount") ->
 def check_month_loaded(tables: dict[str, tuple[DataFrame | None, str]], month) -> DataFrame:
     """Rows each table already holds in ``month``, by its own date column.
 
-    ``tables`` maps a table name to (DataFrame or None when the table is
-    missing, date column). The month filter reaches the scan as a range.
+    ``tables`` maps a table name to (DataFrame, or None when the table is
+    missing, and its date column); a missing table counts 0 rows. The month
+    filter is a date range, so it reaches the scan as pushed-down filters.
     """
-    spark = None
-    parts = []
-    for name, (df, date_col) in tables.items():
-        if df is None:
-            continue
-        spark = df.sparkSession
-        parts.append(df.where(month_range(date_col, month))
-                       .agg(F.count(F.lit(1)).alias("row_count"))
-                       .select(F.lit(name).alias("table_name"), "row_count"))
-    names = list(tables)
-    if spark is None:
+    present = {n: (df, col) for n, (df, col) in tables.items() if df is not None}
+    if not present:
         raise ValueError("no table to check")
-    present = reduce(DataFrame.unionByName, parts) if parts else None
-    all_names = spark.createDataFrame([(n,) for n in names], "table_name string")
-    out = all_names.join(present, "table_name", "left") if present is not None else all_names.withColumn(
-        "row_count", F.lit(None).cast("long"))
+    spark = next(iter(present.values()))[0].sparkSession
+    counts = reduce(DataFrame.unionByName, [
+        df.where(month_range(col, month)).agg(F.count(F.lit(1)).alias("row_count"))
+          .select(F.lit(name).alias("table_name"), "row_count")
+        for name, (df, col) in present.items()])
+    names = spark.createDataFrame([(n, i) for i, n in enumerate(tables)], "table_name string, _pos int")
     rc = F.coalesce(F.col("row_count"), F.lit(0).cast("long"))
-    return out.select("table_name", rc.alias("row_count"), (rc > 0).alias("already_loaded"))
+    return (names.join(counts, "table_name", "left").orderBy("_pos")
+                 .select("table_name", rc.alias("row_count"), (rc > 0).alias("already_loaded")))
 
 
 def check_month_non_empty(users: DataFrame, month, date_col: str = "signup_date") -> DataFrame:

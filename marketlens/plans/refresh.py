@@ -15,6 +15,7 @@ and the other three marts are rebuilt in full from the stored tables.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -124,12 +125,32 @@ def _shape(df: DataFrame) -> list:
     return [(f.name, f.dataType) for f in df.schema.fields]
 
 
+def _run_level(tasks, parallelism: int) -> None:
+    """Run independent table builds, several at a time from driver threads.
+
+    Spark schedules the jobs of concurrent threads side by side, so small
+    tables do not wait for each other; every build finishes (or raises)
+    before the next dependency level starts.
+    """
+    if parallelism <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
+
+
 def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of, run_ts,
-                   full_refresh: bool = False, lookback_days: int = 0) -> dict[str, DataFrame]:
+                   full_refresh: bool = False, lookback_days: int = 0,
+                   parallelism: int = 4) -> dict[str, DataFrame]:
     """Bring all sixteen tables under ``root`` up to date from the raw feeds.
 
     ``raw`` maps feed names to raw DataFrames. With ``full_refresh`` every
-    table is rebuilt from all rows and stored marks are ignored.
+    table is rebuilt from all rows and stored marks are ignored. Tables are
+    refreshed in dependency levels (staged tables; models over them; marts
+    over the stored item-day fact), up to ``parallelism`` at a time within a
+    level, as the model run it replaces ran four models at once.
     """
     def stored(name):
         return storage.read_stored(spark, root, name)
@@ -138,51 +159,63 @@ def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as
         **{n: t.date_col for n, t in staging.STAGED.items()},
         "fct_purchases": "purchase_date", "fct_item_engagement": "event_date",
         "mart_daily_metrics": "metric_date"})
-    for name, spec in staging.STAGED.items():
-        source = raw[spec.feed]
-        if full_refresh:
-            write_model(spec.build(source, run_ts), root, name)
-            continue
-        mark = marks[name]
-        batch = spec.build(incremental_filter(source, mark, spec.source_date_col, lookback_days), run_ts)
-        upsert_stored(spark, root, name, batch, list(spec.key), _since(mark, lookback_days))
+
+    def staged_task(name, spec):
+        def run():
+            source = raw[spec.feed]
+            if full_refresh:
+                write_model(spec.build(source, run_ts), root, name)
+                return
+            mark = marks[name]
+            batch = spec.build(incremental_filter(source, mark, spec.source_date_col, lookback_days), run_ts)
+            upsert_stored(spark, root, name, batch, list(spec.key), _since(mark, lookback_days))
+        return run
+
+    _run_level([staged_task(n, t) for n, t in staging.STAGED.items()], parallelism)
 
     s = {n: stored(n) for n in staging.STAGED}
-    write_model(dimensions.dim_users(s["stg_users"], s["stg_lifecycle_events"], s["stg_purchases"],
-                                     s["stg_items"], as_of, run_ts), root, "dim_users")
-    write_model(dimensions.dim_items(s["stg_items"], s["stg_impressions"], s["stg_clicks"], run_ts),
-                root, "dim_items")
-
-    mark = marks.get("fct_purchases")
-    batch = facts.fct_purchases(incremental_filter(s["stg_purchases"], mark, "purchase_date", lookback_days),
-                                s["stg_items"], run_ts)
-    _store_incremental(spark, root, "fct_purchases", batch, ["purchase_key"], full_refresh,
-                       _since(mark, lookback_days))
-
-    mark = marks.get("fct_item_engagement")
-    batch = facts.fct_item_engagement(
-        incremental_filter(s["stg_impressions"], mark, "impression_date", lookback_days),
-        incremental_filter(s["stg_clicks"], mark, "click_date", lookback_days), s["stg_items"], run_ts)
-    _store_incremental(spark, root, "fct_item_engagement", batch, ["item_key", "event_date"], full_refresh,
-                       _since(mark, lookback_days))
-
-    mark = marks.get("mart_daily_metrics")
-    batch = marts.mart_daily_metrics(
-        incremental_filter(s["stg_purchases"], mark, "purchase_date", lookback_days),
-        incremental_filter(s["stg_items"], mark, "listed_date", lookback_days),
-        incremental_filter(s["stg_users"], mark, "signup_date", lookback_days),
-        incremental_filter(s["stg_impressions"], mark, "impression_date", lookback_days),
-        incremental_filter(s["stg_clicks"], mark, "click_date", lookback_days), run_ts)
-    _store_incremental(spark, root, "mart_daily_metrics", batch, ["metric_date"], full_refresh,
-                       _since(mark, lookback_days))
-
-    write_model(marts.mart_cohort_retention(s["stg_users"], s["stg_lifecycle_events"], run_ts),
-                root, "mart_cohort_retention")
+
+    def since_filter(df, name, column):
+        return incremental_filter(df, marks.get(name), column, lookback_days)
+
+    def incremental(name, keys, build):
+        def run():
+            _store_incremental(spark, root, name, build(), keys, full_refresh,
+                               _since(marks.get(name), lookback_days))
+        return run
+
+    def rebuilt(name, build):
+        def run():
+            write_model(build(), root, name)
+        return run
+
+    _run_level([
+        rebuilt("dim_users", lambda: dimensions.dim_users(
+            s["stg_users"], s["stg_lifecycle_events"], s["stg_purchases"], s["stg_items"], as_of, run_ts)),
+        rebuilt("dim_items", lambda: dimensions.dim_items(
+            s["stg_items"], s["stg_impressions"], s["stg_clicks"], run_ts)),
+        incremental("fct_purchases", ["purchase_key"], lambda: facts.fct_purchases(
+            since_filter(s["stg_purchases"], "fct_purchases", "purchase_date"), s["stg_items"], run_ts)),
+        incremental("fct_item_engagement", ["item_key", "event_date"], lambda: facts.fct_item_engagement(
+            since_filter(s["stg_impressions"], "fct_item_engagement", "impression_date"),
+            since_filter(s["stg_clicks"], "fct_item_engagement", "click_date"), s["stg_items"], run_ts)),
+        incremental("mart_daily_metrics", ["metric_date"], lambda: marts.mart_daily_metrics(
+            since_filter(s["stg_purchases"], "mart_daily_metrics", "purchase_date"),
+            since_filter(s["stg_items"], "mart_daily_metrics", "listed_date"),
+            since_filter(s["stg_users"], "mart_daily_metrics", "signup_date"),
+            since_filter(s["stg_impressions"], "mart_daily_metrics", "impression_date"),
+            since_filter(s["stg_clicks"], "mart_daily_metrics", "click_date"), run_ts)),
+        rebuilt("mart_cohort_retention", lambda: marts.mart_cohort_retention(
+            s["stg_users"], s["stg_lifecycle_events"], run_ts)),
+    ], parallelism)
+
     engagement = stored("fct_item_engagement")
-    write_model(marts.mart_seller_performance(s["stg_items"], s["stg_purchases"], engagement, as_of, run_ts),
-                root, "mart_seller_performance")
-    write_model(marts.mart_category_performance(s["stg_items"], s["stg_purchases"], engagement, run_ts),
-                root, "mart_category_performance")
+    _run_level([
+        rebuilt("mart_seller_performance", lambda: marts.mart_seller_performance(
+            s["stg_items"], s["stg_purchases"], engagement, as_of, run_ts)),
+        rebuilt("mart_category_performance", lambda: marts.mart_category_performance(
+            s["stg_items"], s["stg_purchases"], engagement, run_ts)),
+    ], parallelism)
     return {name: stored(name) for name in MODEL_ORDER}
 
 

@@ -15,7 +15,6 @@ and the other three marts are rebuilt in full from the stored tables.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from ..functions.common import as_date, date_literal
 from ..operators import dimensions, facts, marts, staging
 from . import storage
+from .concurrency import run_all
 from .incremental import incremental_filter, incremental_upsert, schema_sync
 
 MODEL_ORDER = [
@@ -126,19 +126,8 @@ def _shape(df: DataFrame) -> list:
 
 
 def _run_level(tasks, parallelism: int) -> None:
-    """Run independent table builds, several at a time from driver threads.
-
-    Spark schedules the jobs of concurrent threads side by side, so small
-    tables do not wait for each other; every build finishes (or raises)
-    before the next dependency level starts.
-    """
-    if parallelism <= 1:
-        for task in tasks:
-            task()
-        return
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        for future in [pool.submit(task) for task in tasks]:
-            future.result()
+    """Run one dependency level of independent table builds side by side."""
+    run_all(tasks, parallelism)
 
 
 def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as_of, run_ts,

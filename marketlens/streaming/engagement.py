@@ -23,7 +23,7 @@ from ..functions.keys import monthly_key
 from ..plans import storage
 from ..plans.incremental import incremental_upsert
 from ..schemas import DROP_MONTH, FEEDS, raw_schema
-from ..sources.csv import READ_OPTIONS, _restore_empty
+from ..sources.csv import READ_OPTIONS, restore_empty_strings
 
 
 def table_stream(spark: SparkSession, root: str, feed: str, max_files: int | None = None) -> DataFrame:
@@ -54,7 +54,8 @@ def _merge_state(spark, batch: DataFrame, root: str, name: str, keys: list[str],
     storage.write_partitioned(merged, root, name, date_col, dynamic=True)
 
 
-def _run(query_writer, checkpoint: str):
+def run_available(query_writer, checkpoint: str):
+    """Start a stream that processes what is available now, then stops."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -95,16 +96,21 @@ def streaming_item_engagement(spark: SparkSession, impressions: DataFrame, click
     state = item_engagement_events(impressions, clicks).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _merge_state(batch.sparkSession, batch, out_root, "engagement_state", keys, "event_date")
-        touched = batch.select("item_key", "event_date").distinct()
-        full = storage.read_stored(batch.sparkSession, out_root, "engagement_state")
-        fresh = item_counts_from_state(full.join(touched, ["item_key", "event_date"]))
-        _merge_state(batch.sparkSession, fresh, out_root, "item_engagement", ["item_key", "event_date"],
-                     "event_date")
-
-    _run(state.writeStream.outputMode("update").foreachBatch(merge), f"{out_root}/_checkpoint")
+        # the micro-batch feeds several actions; keep it instead of recomputing it
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            _merge_state(batch.sparkSession, batch, out_root, "engagement_state", keys, "event_date")
+            touched = batch.select("item_key", "event_date").distinct()
+            full = storage.read_stored(batch.sparkSession, out_root, "engagement_state")
+            fresh = item_counts_from_state(full.join(touched, ["item_key", "event_date"]))
+            _merge_state(batch.sparkSession, fresh, out_root, "item_engagement", ["item_key", "event_date"],
+                         "event_date")
+        finally:
+            batch.unpersist()
+
+    run_available(state.writeStream.outputMode("update").foreachBatch(merge), f"{out_root}/_checkpoint")
     return storage.read_stored(spark, out_root, "item_engagement").select(*ITEM_COUNTS)
 
 
@@ -146,16 +152,21 @@ def kpis_from_events(spark: SparkSession, events: DataFrame, out_root: str) -> D
                                       F.sum("amount").cast(MONEY_TOTAL).alias("amount"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        session = batch.sparkSession
-        _merge_state(session, batch, out_root, "kpi_state", keys, "metric_date")
-        touched = batch.select("metric_date").distinct()
-        full = storage.read_stored(session, out_root, "kpi_state")
-        fresh = daily_kpis_from_state(full.join(touched, "metric_date"))
-        _merge_state(session, fresh, out_root, "daily_kpis", ["metric_date"], "metric_date")
-
-    _run(state.writeStream.outputMode("update").foreachBatch(merge), f"{out_root}/_checkpoint")
+        # the micro-batch feeds several actions; keep it instead of recomputing it
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            session = batch.sparkSession
+            _merge_state(session, batch, out_root, "kpi_state", keys, "metric_date")
+            touched = batch.select("metric_date").distinct()
+            full = storage.read_stored(session, out_root, "kpi_state")
+            fresh = daily_kpis_from_state(full.join(touched, "metric_date"))
+            _merge_state(session, fresh, out_root, "daily_kpis", ["metric_date"], "metric_date")
+        finally:
+            batch.unpersist()
+
+    run_available(state.writeStream.outputMode("update").foreachBatch(merge), f"{out_root}/_checkpoint")
     return storage.read_stored(spark, out_root, "daily_kpis").select(*DAILY_KPI_COLUMNS)
 
 
@@ -178,8 +189,8 @@ def ingest_new_drops(spark: SparkSession, drops_root: str, feed: str, target: st
     reader = spark.readStream.schema(FEEDS[feed].schema).options(**READ_OPTIONS).option("mode", "FAILFAST")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = _restore_empty(reader.csv(f"{drops_root.rstrip('/')}/raw/*/{feed}.csv"))
+    rows = restore_empty_strings(reader.csv(f"{drops_root.rstrip('/')}/raw/*/{feed}.csv"))
     ym = F.regexp_extract(F.col("_metadata.file_path"), r"/raw/(\d{4}-\d{2})/", 1)
     rows = rows.withColumn(DROP_MONTH, F.concat(ym, F.lit("-01")).cast("date"))
-    _run(rows.writeStream.format("parquet").option("path", target), checkpoint)
+    run_available(rows.writeStream.format("parquet").option("path", target), checkpoint)
     return spark.read.parquet(target)

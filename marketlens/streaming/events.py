@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.common import MONEY_TOTAL, money
 from ..functions.keys import monthly_key
 from ..plans import storage
-from .engagement import _run, kpis_from_events
+from .engagement import kpis_from_events, run_available
 
 ENVELOPE = "event_type string, event_key string, user_id bigint, item_key string, " \
            "event_ts timestamp_ntz, event_date date, amount decimal(38,9), payload string"
@@ -50,7 +50,7 @@ def publish_events(events: DataFrame, checkpoint: str, bus: str, kafka_servers:
         writer = out.writeStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
     else:
         writer = events.writeStream.format("parquet").option("path", bus)
-    return _run(writer, checkpoint)
+    return run_available(writer, checkpoint)
 
 
 def read_bus(spark: SparkSession, bus: str, kafka_servers: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small hand-built cases for the models' edge rules."""
+"""Small hand-built cases for the models' edge rules; every row here is made up for the tests."""
 
 from __future__ import annotations
 

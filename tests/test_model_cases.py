@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlens.functions.keys import monthly_key
 from marketlens.operators import dimensions, facts, marts, staging

@@ -62,13 +62,18 @@ def unmatched_item_events(impressions: DataFrame, clicks: DataFrame, purchases:
     """
     c = F.col
     events = reduce(DataFrame.unionByName, [
-        df.select(F.lit(name).alias("table_name"), month_start(date).alias("event_month"), "item_key")
+        df.select(F.lit(name).alias("table_name"), month_start(date).alias("event_month"), "item_key",
+                  "item_id")
         for name, df, date in [("impressions", impressions, "impression_date"),
                                ("clicks", clicks, "click_date"),
                                ("purchases", purchases, "purchase_date")]
     ])
     known = items.select("item_key").distinct().withColumn("matched", F.lit(True))
-    joined = events.join(known, "item_key", "left")
+    # events without an item id share one key per month and match no listing
+    # (listings always carry an id), so they skip the join instead of piling up
+    keyed = events.where(c("item_id").isNotNull()).join(known, "item_key", "left")
+    unkeyed = events.where(c("item_id").isNull()).withColumn("matched", F.lit(None).cast("boolean"))
+    joined = keyed.unionByName(unkeyed)
     return joined.groupBy("table_name", "event_month").agg(
         F.count(F.lit(1)).alias("events"), F.count_if(c("matched").isNull()).alias("unmatched"))
 

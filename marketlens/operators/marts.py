@@ -92,6 +92,8 @@ def mart_seller_performance(items: DataFrame, purchases: DataFrame, engagement:
 
     Sales and item-days reach a seller through the listing they match by
     monthly item key, i.e. the listing's seller, not the purchase row's.
+    Purchases without an item id cannot match a listing and are left out
+    of the join, so their shared key never concentrates in one task.
     """
     c = F.col
     listings = items.groupBy("seller_id").agg(
@@ -103,8 +105,8 @@ def mart_seller_performance(items: DataFrame, purchases: DataFrame, engagement:
         F.max("listed_date").alias("last_listing_date"))
     # Only listings with a seller can pass sales or engagement on.
     item_sellers = items.where(c("seller_id").isNotNull()).select("item_key", "seller_id")
-    sales = (purchases.select("item_key", "purchase_key", "purchase_amount", "platform_fee",
-                              "purchase_timestamp")
+    sales = (purchases.where(c("item_id").isNotNull())
+             .select("item_key", "purchase_key", "purchase_amount", "platform_fee", "purchase_timestamp")
              .join(item_sellers, "item_key")
              .groupBy("seller_id").agg(
                  F.countDistinct("purchase_key").alias("s_sales"),
@@ -155,7 +157,8 @@ def mart_category_performance(items: DataFrame, purchases: DataFrame, engagement
         money_avg("price").alias("avg_price"))
     keyed = (items.where(c("category").isNotNull() & c("title").isNotNull())
              .select("item_key", "category", c("title").alias("sub_category"), "listed_date"))
-    sales = (purchases.select("item_key", "purchase_id", "purchase_amount", "purchase_date")
+    sales = (purchases.where(c("item_id").isNotNull())
+             .select("item_key", "purchase_id", "purchase_amount", "purchase_date")
              .join(keyed, "item_key")
              .groupBy("category", "sub_category").agg(
                  F.countDistinct("purchase_id").alias("s_sales"),

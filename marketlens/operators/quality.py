@@ -121,7 +121,10 @@ def check_orphan_buyers(purchases: DataFrame, users: DataFrame, month) -> DataFr
     """The month's purchases whose buyer is null or not a known member."""
     members = users.select(F.col("user_id").alias("buyer_id")).where(F.col("buyer_id").isNotNull()).distinct()
     in_month = purchases.where(month_range("purchase_date", month))
-    return in_month.join(members, "buyer_id", "left_anti").select(*purchases.columns)
+    # a null buyer is an orphan by definition; those rows skip the anti join
+    unknown = in_month.where(F.col("buyer_id").isNotNull()).join(members, "buyer_id", "left_anti")
+    return unknown.select(*purchases.columns).unionByName(
+        in_month.where(F.col("buyer_id").isNull()).select(*purchases.columns))
 
 
 def table_profile(df: DataFrame, name: str, date_col: str) -> DataFrame:

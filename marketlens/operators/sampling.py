@@ -94,7 +94,11 @@ def dense_numbers(df: DataFrame, order: list[Column], weight: str | None = None)
     """
     spark = df.sparkSession
     parts = max(1, spark.sparkContext.defaultParallelism)
-    laid = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    # Rows equal in ``order`` are interchangeable; their input position breaks
+    # the tie so a large group of copies spreads over several range partitions.
+    order = [*order, F.col("_pos")]
+    laid = (df.withColumn("_pos", F.monotonically_increasing_id())
+              .repartitionByRange(parts, *order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id()))
     laid = laid.checkpoint(eager=True)
     w = F.col(weight) if weight else F.lit(0)
@@ -111,7 +115,7 @@ def dense_numbers(df: DataFrame, order: list[Column], weight: str | None = None)
                    .withColumn("_n", (F.col("_off_n") + F.col("_ln")).cast("long")))
     if weight:
         out = out.withColumn("_start", (F.col("_off_w") + F.col("_lw")).cast("long"))
-    return out.drop("_pid", "_off_n", "_off_w", "_ln", "_lw")
+    return out.drop("_pid", "_off_n", "_off_w", "_ln", "_lw", "_pos")
 
 
 def resample_weighted(df: DataFrame, n: int, weight: Column, seed: int) -> DataFrame:

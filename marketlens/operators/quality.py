@@ -147,31 +147,36 @@ REPORT_COLUMNS = ["table_name", "column_name", "rule", "failures", "passed"]
 def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """One row per rule with its failure count and a pass flag.
 
-    Not-null and non-negative rules of a table are counted in one scan of
-    that table; unique and accepted-values rules count distinct offending
-    values; a relationship counts child rows whose key the parent lacks.
+    All not-null, non-negative and accepted-values rules of a table are
+    counted in one aggregate over one scan of it (null rows, negative rows,
+    distinct values outside the list). Each unique rule is one partially
+    aggregated shuffle, and a relationship counts child rows whose key the
+    parent lacks.
     """
     parts = []
-    row_rules: dict[str, list[Rule]] = {}
+    per_table: dict[str, list[Rule]] = {}
     for rule in rules:
-        if rule.kind in ("not_null", "non_negative"):
-            row_rules.setdefault(rule.table, []).append(rule)
-    for table, rs in row_rules.items():
+        if rule.kind in ("not_null", "non_negative", "accepted_values"):
+            per_table.setdefault(rule.table, []).append(rule)
+    for table, rs in per_table.items():
         aggs = []
         for i, r in enumerate(rs):
-            cond = F.col(r.column).isNull() if r.kind == "not_null" else F.col(r.column) < 0
-            aggs.append(F.count_if(cond).alias(f"r{i}"))
+            col = F.col(r.column)
+            if r.kind == "not_null":
+                aggs.append(F.count_if(col.isNull()).alias(f"r{i}"))
+            elif r.kind == "non_negative":
+                aggs.append(F.count_if(col < 0).alias(f"r{i}"))
+            else:
+                bad = col.isNotNull() & ~col.isin(list(r.values))
+                aggs.append(F.countDistinct(F.when(bad, col)).alias(f"r{i}"))
         counts = tables[table].agg(*aggs)
-        stack = ", ".join(f"'{r.column}', '{r.kind}', r{i}" for i, r in enumerate(rs))
+        stack = ", ".join(f"'{r.column}', '{r.kind}', CAST(r{i} AS BIGINT)" for i, r in enumerate(rs))
         parts.append(counts.selectExpr(f"stack({len(rs)}, {stack}) AS (column_name, rule, failures)")
-                     .select(F.lit(table).alias("table_name"), "column_name", "rule",
-                             F.col("failures").cast("long").alias("failures")))
+                     .select(F.lit(table).alias("table_name"), "column_name", "rule", "failures"))
     for rule in rules:
         df = tables.get(rule.table)
         if rule.kind == "unique":
             bad = repeated_values(df, rule.table, rule.column)
-        elif rule.kind == "accepted_values":
-            bad = unexpected_values(df, rule.table, rule.column, rule.values)
         elif rule.kind == "relationships":
             parent_table, field = rule.parent
             bad = check_relationships(df, rule.column, tables[parent_table], field)

@@ -90,7 +90,9 @@ def upsert_stored(spark: SparkSession, root: str, name: str, batch: DataFrame, k
         write_model(merged, root, name)
         return
     stored = storage.read_stored(spark, root, name, with_partition=True)
-    first_month = as_date(since).replace(day=1)
+    # batch rows lie strictly after ``since``, so the first month they can touch
+    # is that of the following day
+    first_month = (as_date(since) + dt.timedelta(days=1)).replace(day=1)
     touched = stored.where(F.col(storage.PARTITION_COL) >= date_literal(first_month))
     merged = incremental_upsert(touched.drop(storage.PARTITION_COL), batch, keys)
     storage.write_partitioned(merged, root, name, layout.date_col, layout.cluster_by,

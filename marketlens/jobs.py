@@ -461,3 +461,15 @@ def realtime_event_stream(spark, root):
         spark, engagement.table_stream(spark, root, "impressions"),
         engagement.table_stream(spark, root, "clicks"),
         engagement.table_stream(spark, root, "purchases"), work)
+
+
+def seller_daily_activity(spark, root):
+    """Listings created, sales and revenue per seller and day."""
+    s = _stager(spark, root)
+    return analytics.seller_daily_activity(s("stg_items"), s("stg_purchases"))
+
+
+def search_zero_result_rate(spark, root):
+    """Per day: searches, searches without any impression, and their share."""
+    s = _stager(spark, root)
+    return analytics.search_zero_result_rate(s("stg_search_events"), s("stg_impressions"))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.common import day_of_week, month_start, ratio, zero
+from ..functions.common import day_of_week, money_sum, month_start, ratio, zero, zero_money
 from ..functions.keys import monthly_key
 from .combine import merge_on_keys
 
@@ -149,3 +149,46 @@ def approx_item_unique_viewers(impressions: DataFrame, rsd: float = APPROX_RSD)
     return impressions.groupBy("item_key").agg(
         F.count(F.lit(1)).alias("total_views"),
         F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_unique_viewers"))
+
+
+def seller_daily_activity(items: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Listings created, sales and revenue per seller and day.
+
+    Listings count on their listed date under their own seller. A purchase
+    reaches the sellers of the distinct (item key, seller) pairs its monthly
+    item key matches and counts on its purchase date; sales are distinct
+    purchase keys and revenue the sum of amounts over those matches. Rows
+    with a null seller or date are left out.
+    """
+    c = F.col
+    listed = (items.where(c("seller_id").isNotNull() & c("listed_date").isNotNull())
+              .groupBy("seller_id", c("listed_date").alias("activity_date"))
+              .agg(F.count(F.lit(1)).alias("l_n")))
+    owners = items.where(c("seller_id").isNotNull()).select("item_key", "seller_id").distinct()
+    sold = (purchases.where(c("item_id").isNotNull() & c("purchase_date").isNotNull())
+            .select("item_key", "purchase_key", "purchase_amount", "purchase_date")
+            .join(owners, "item_key")
+            .groupBy("seller_id", c("purchase_date").alias("activity_date"))
+            .agg(F.countDistinct("purchase_key").alias("s_n"), money_sum("purchase_amount").alias("rev")))
+    merged = merge_on_keys([listed, sold], ["seller_id", "activity_date"])
+    return merged.select("seller_id", "activity_date", zero("l_n").alias("new_listings"),
+                         zero("s_n").alias("sales"),
+                         F.coalesce("rev", zero_money()).alias("revenue"))
+
+
+def search_zero_result_rate(searches: DataFrame, impressions: DataFrame) -> DataFrame:
+    """Per day: searches, those that produced no impression, and their share.
+
+    An impression belongs to the search with its search id in the
+    impression's month (the monthly search key). Searches with a null date
+    are left out; only distinct keys of impressions are shuffled.
+    """
+    c = F.col
+    shown = (impressions.where(c("search_id").isNotNull())
+             .select(monthly_key("search_id", "impression_date").alias("search_key")).distinct()
+             .withColumn("hit", F.lit(True)))
+    joined = searches.where(c("search_date").isNotNull()).join(shown, "search_key", "left")
+    out = joined.groupBy(c("search_date").alias("metric_date")).agg(
+        F.count(F.lit(1)).alias("searches"), F.count_if(c("hit").isNull()).alias("searches_without_results"))
+    return out.select("metric_date", "searches", "searches_without_results",
+                      ratio("searches_without_results", "searches").alias("zero_result_rate"))

@@ -473,3 +473,8 @@ def search_zero_result_rate(spark, root):
     """Per day: searches, searches without any impression, and their share."""
     s = _stager(spark, root)
     return analytics.search_zero_result_rate(s("stg_search_events"), s("stg_impressions"))
+
+
+def seller_cohort_retention(spark, root):
+    """Sellers by first listing month and their share listing again in later months."""
+    return marts.seller_cohort_retention(staged(spark, root, "stg_items"))

@@ -217,3 +217,25 @@ def mart_cohort_retention(users: DataFrame, lifecycle: DataFrame, run_ts) -> Dat
         "active_users", ratio("active_users", "cohort_size").alias("retention_rate"),
         ts_literal(run_ts).alias("updated_at"),
     )
+
+
+def seller_cohort_retention(items: DataFrame) -> DataFrame:
+    """Sellers by the month of their first listing, and their share listing again each month.
+
+    Only (seller, month) pairs are shuffled: listings are reduced to distinct
+    seller months before the cohort join. Listings with a null seller or
+    date are left out.
+    """
+    c = F.col
+    months = (items.where(c("seller_id").isNotNull() & c("listed_date").isNotNull())
+              .select("seller_id", month_start("listed_date").alias("activity_month")).distinct())
+    first = months.groupBy("seller_id").agg(F.min("activity_month").alias("cohort_month"))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    cells = (months.join(first, "seller_id").groupBy("cohort_month", "activity_month")
+             .agg(F.count(F.lit(1)).alias("active_sellers")))
+    out = cells.join(sizes, "cohort_month")
+    return out.select(
+        "cohort_month", "cohort_size", "activity_month",
+        (_month_index(c("activity_month")) - _month_index(c("cohort_month"))).cast("long")
+        .alias("months_since_first_listing"),
+        "active_sellers", ratio("active_sellers", "cohort_size").alias("retention_rate"))

@@ -478,3 +478,9 @@ def search_zero_result_rate(spark, root):
 def seller_cohort_retention(spark, root):
     """Sellers by first listing month and their share listing again in later months."""
     return marts.seller_cohort_retention(staged(spark, root, "stg_items"))
+
+
+def notification_conversion(spark, root):
+    """Notifications per type and channel followed by a purchase within seven days."""
+    s = _stager(spark, root)
+    return analytics.notification_conversion(s("stg_notifications"), s("stg_purchases"))

@@ -192,3 +192,36 @@ def search_zero_result_rate(searches: DataFrame, impressions: DataFrame) -> Data
         F.count(F.lit(1)).alias("searches"), F.count_if(c("hit").isNull()).alias("searches_without_results"))
     return out.select("metric_date", "searches", "searches_without_results",
                       ratio("searches_without_results", "searches").alias("zero_result_rate"))
+
+
+# Days after a notification within which a purchase by the same member counts.
+CONVERSION_WINDOW_DAYS = 7
+
+
+def notification_conversion(notifications: DataFrame, purchases: DataFrame,
+                            window_days: int = CONVERSION_WINDOW_DAYS) -> DataFrame:
+    """Per notification type and channel: sent, opened, and followed by a purchase.
+
+    A notification converts when its member buys on its send day or within
+    ``window_days`` after. The range condition becomes an equi-join: each
+    distinct (member, send day) is expanded to the days of its window and
+    joined to distinct (buyer, purchase day), so the fan-out is fixed at
+    ``window_days + 1`` rows per pair whatever the data; the converted pairs
+    are then joined back to every notification row.
+    """
+    c = F.col
+    pairs = (notifications.where(c("user_id").isNotNull() & c("sent_date").isNotNull())
+             .select("user_id", "sent_date").distinct())
+    days = pairs.withColumn("day", F.explode(F.sequence(c("sent_date"),
+                                                        F.date_add(c("sent_date"), window_days))))
+    bought = (purchases.where(c("buyer_id").isNotNull() & c("purchase_date").isNotNull())
+              .select(c("buyer_id").alias("user_id"), c("purchase_date").alias("day")).distinct())
+    converted = (days.join(bought, ["user_id", "day"], "left_semi")
+                 .select("user_id", "sent_date").distinct().withColumn("converted", F.lit(True)))
+    flagged = notifications.join(converted, ["user_id", "sent_date"], "left")
+    out = flagged.groupBy("notification_type", "channel").agg(
+        F.count(F.lit(1)).alias("sent"),
+        F.count_if(F.coalesce(c("was_opened"), F.lit(False))).alias("opened"),
+        F.count_if(F.coalesce(c("converted"), F.lit(False))).alias("converted"))
+    return out.select("notification_type", "channel", "sent", "opened", "converted",
+                      ratio("converted", "sent").alias("conversion_rate"))

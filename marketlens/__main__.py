@@ -20,10 +20,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from . import jobs
-from .plans import refresh
-from .schemas import FEEDS
-from .sources.tables import read_feed
+from marketlens import jobs
+from marketlens.plans import refresh
+from marketlens.schemas import FEEDS
+from marketlens.sources.tables import read_feed
 
 
 def job_names() -> list[str]:

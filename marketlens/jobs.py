@@ -487,3 +487,9 @@ def realtime_event_stream(spark, root):
         engagement.table_stream(spark, root, "clicks"),
         engagement.table_stream(spark, root, "purchases"), work)
 
+
+
+def purchase_click_latency(spark, root):
+    """Each purchase with the buyer's latest earlier click on the same listing key."""
+    s = _stager(spark, root)
+    return analytics.purchase_click_latency(s("stg_purchases"), s("stg_clicks"))

@@ -154,3 +154,27 @@ def test_null_title_group_gets_no_sales(spark):
                                     staging.stg_clicks(raw(spark, "clicks", []), RUN), items, RUN)
     row = marts.mart_category_performance(items, purchases, eng, RUN).first()
     assert row.total_listings == 1 and row.total_sales == 0 and row.click_to_purchase_rate is None
+
+
+def test_purchase_click_latency_as_of_rules(spark):
+    from marketlens.operators import analytics
+    items_clicks = staging.stg_clicks(raw(spark, "clicks", [
+        (1, 1, 1, 7, 5, 1, T(2025, 1, 2, 9, 10), D(2025, 1, 2)),
+        (2, 1, 1, 7, 5, 1, T(2025, 1, 2, 10, 20), D(2025, 1, 2)),
+        (3, 1, 1, 7, 5, 1, T(2025, 1, 2, 10, 20), D(2025, 1, 2)),    # same time as click 2
+        (4, 1, 1, 7, 5, 1, T(2025, 1, 2, 10, 45), D(2025, 1, 2)),    # after the first purchase
+        (5, 1, 1, 8, 5, 1, T(2025, 1, 2, 10, 0), D(2025, 1, 2))]), RUN)  # another member
+    purchases = staging.stg_purchases(raw(spark, "purchases", [
+        (1, 5, 7, 10, 5.0, 0.5, "paypal", "USD", T(2025, 1, 2, 10, 30), D(2025, 1, 2)),
+        (2, 5, 7, 10, 5.0, 0.5, "paypal", "USD", T(2025, 1, 2, 12, 0), D(2025, 1, 2)),
+        (3, 5, 7, 10, 5.0, 0.5, "paypal", "USD", T(2025, 1, 2, 9, 0), D(2025, 1, 2)),
+        (4, 5, None, 10, 5.0, 0.5, "paypal", "USD", T(2025, 1, 2, 12, 0), D(2025, 1, 2))]), RUN)
+    keys = {r.purchase_id: r.purchase_key for r in purchases.collect()}
+    clicks = {r.click_id: r.click_key for r in items_clicks.collect()}
+    got = {r.purchase_key: (r.click_key, r.seconds_since_click)
+           for r in analytics.purchase_click_latency(purchases, items_clicks).collect()}
+    tie = max(clicks[2], clicks[3])
+    assert got[keys[1]] == (tie, 600)
+    assert got[keys[2]] == (clicks[4], 75 * 60)
+    assert got[keys[3]] == (None, None)
+    assert got[keys[4]] == (None, None)

@@ -15,7 +15,7 @@ PURE_JOBS = [
     "members_snapshot_scd2", "check_not_null", "check_unique", "check_accepted_values",
     "check_non_negative", "check_orphan_buyers", "check_purchase_amounts", "row_count_summary",
     "seller_daily_activity", "search_zero_result_rate", "seller_cohort_retention",
-    "notification_conversion",
+    "notification_conversion", "purchase_click_latency",
 ]
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]

@@ -231,18 +231,18 @@ def purchase_click_latency(purchases: DataFrame, clicks: DataFrame) -> DataFrame
     """Each purchase with the buyer's latest click on the same item key at or before it.
 
     An as-of join, built from an ordered window and equi-joins. Clicks and
-    purchases of one member and item key are cut into hour buckets: a
+    purchases of one member and item key are cut into minute buckets: a
     window inside each bucket carries the latest click forward to the
     purchases after it, and a purchase with no earlier click in its own
-    hour takes the latest click of the earlier hours from a per-hour table
-    (one row per member, item key and hour, so its window over hours stays
-    small: item keys are month-scoped). No window spans a member's or a
-    listing's whole history. Ties at one timestamp go to the greatest click
+    minute takes the latest click of the earlier minutes from a per-minute
+    table (one row per member, item key and minute with events, so its
+    window stays bounded: item keys are month-scoped). No window spans a
+    member's or a listing's whole history. Ties at one timestamp go to the greatest click
     key. Purchases with a null member, item or time match nothing; every
     purchase row appears once.
     """
     c = F.col
-    keys = ["user_id", "item_key", "hour"]
+    keys = ["user_id", "item_key", "bucket"]
     click_rows = (clicks.where(c("user_id").isNotNull() & c("item_id").isNotNull()
                                & c("click_timestamp").isNotNull())
                   .select("user_id", "item_key", c("click_timestamp").alias("ts"), "click_key",
@@ -251,7 +251,7 @@ def purchase_click_latency(purchases: DataFrame, clicks: DataFrame) -> DataFrame
     buy_rows = purchases.where(matchable).select(
         c("buyer_id").alias("user_id"), "item_key", c("purchase_timestamp").alias("ts"),
         F.lit(None).cast("string").alias("click_key"), "purchase_key")
-    events = click_rows.unionByName(buy_rows).withColumn("hour", F.date_trunc("hour", c("ts")))
+    events = click_rows.unionByName(buy_rows).withColumn("bucket", F.date_trunc("minute", c("ts")))
     is_buy = c("purchase_key").isNotNull() & c("click_key").isNull()
     click_at = F.when(~is_buy, F.struct(c("ts").alias("t"), c("click_key").alias("k")))
     in_hour = (Window.partitionBy(*keys).orderBy(c("ts"), is_buy, c("click_key"))
@@ -262,7 +262,7 @@ def purchase_click_latency(purchases: DataFrame, clicks: DataFrame) -> DataFrame
                 .agg(F.max(F.struct(c("ts").alias("t"), c("click_key").alias("k"))).alias("last")))
     buy_hours = events.where(is_buy).select(*keys).distinct()
     all_hours = buy_hours.unionByName(per_hour.select(*keys)).distinct()
-    earlier = Window.partitionBy("user_id", "item_key").orderBy("hour").rowsBetween(
+    earlier = Window.partitionBy("user_id", "item_key").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     before = (all_hours.join(per_hour, keys, "left")
               .withColumn("before", F.max("last").over(earlier)).select(*keys, "before"))

@@ -8,12 +8,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_work_dir
+from . import pii, secrets
 from .bpe import encode_documents, token_digests
 from .decontamination import find_benchmark_passages, passage_report
 from .simhash import near_duplicates
+from .spans import span_report
 from .tokenfiles import read_token_files, stored_checksums, write_token_files
+from .topk import top_inner_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +49,18 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in ten-word windows of benchmark items, and the items."""
     return passage_report(find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window=10))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products with all embeddings, for every fiftieth id."""
+    return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document."""
+    return span_report(secrets.scan_secrets(_table(spark, folder, "documents")), secrets.KINDS)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document."""
+    return span_report(pii.scan_personal_data(_table(spark, folder, "documents")), pii.KINDS)

@@ -24,6 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from .text import NOT_SPACE, content_cuts, range_hashes, text_slices
 
@@ -33,7 +34,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _WIDE_SPACE = re.compile(b"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
 
 
-def _token_bytes(tokenizer) -> list[bytes]:
+def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes that each id stands for.
 
     Byte-level vocabularies write a byte as itself where it is a printable
@@ -55,10 +56,8 @@ class ReusingEncoder:
     hashes.
     """
 
-    def __init__(self, path: str, chunk_bits: int = 12, words: int = 4_000_000, chunk_ids: int = 16_000_000):
+    def __init__(self, path: str, chunk_bits: int = 12, words: int = 1_500_000, chunk_ids: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -206,9 +205,15 @@ def encoder(path: str) -> ReusingEncoder:
     return ReusingEncoder(path)
 
 
+@lru_cache(maxsize=2)
+def token_bytes(path: str) -> list[bytes]:
+    """The bytes of each id of a tokenizer file; a worker that only decodes holds nothing else."""
+    return _token_bytes(Tokenizer.from_file(path))
+
+
 def decode(ids: list[int], path: str) -> str:
     """The text that ids stand for."""
-    return b"".join(map(encoder(path).bytes.__getitem__, ids)).decode("utf-8", "replace")
+    return b"".join(map(token_bytes(path).__getitem__, ids)).decode("utf-8", "replace")
 
 
 def encode_documents(documents: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:

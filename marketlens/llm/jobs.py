@@ -16,6 +16,7 @@ from .bpe import encode_documents, token_digests
 from .decontamination import find_benchmark_passages, passage_report
 from .simhash import near_duplicates
 from .spans import span_report
+from .substrings import kept_words_report, repeated_passages
 from .tokenfiles import read_token_files, stored_checksums, write_token_files
 from .topk import top_inner_products
 
@@ -64,3 +65,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in each document."""
     return span_report(pii.scan_personal_data(_table(spark, folder, "documents")), pii.KINDS)
+
+
+def words_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left in each document once runs of 50 words known from earlier documents are removed."""
+    return kept_words_report(repeated_passages(_table(spark, folder, "documents"), window=50))

@@ -117,6 +117,10 @@ class Words:
         starts = np.flatnonzero(self.document[:n] == self.document[size - 1:])
         return starts, _ranges(hashes, starts, starts + size, _WORDS)
 
+    def ranges(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of words start..end-1 for each range."""
+        return _ranges(hashes, starts, ends, _WORDS)
+
     def joined(self, begin: int, end: int) -> bytes:
         """The words begin..end-1 with one space between them."""
         return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.starts[begin:end], self.ends[begin:end]))

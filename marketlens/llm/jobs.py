@@ -14,6 +14,7 @@ from ..session import new_work_dir
 from . import pii, secrets
 from .bpe import encode_documents, token_digests
 from .decontamination import find_benchmark_passages, passage_report
+from .mixing import score_documents
 from .simhash import near_duplicates
 from .spans import span_report
 from .substrings import kept_words_report, repeated_passages
@@ -70,3 +71,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def words_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document once runs of 50 words known from earlier documents are removed."""
     return kept_words_report(repeated_passages(_table(spark, folder, "documents"), window=50))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of each document; a seventh of the documents, by a checksum of the id, is held out of training."""
+    return score_documents(_table(spark, folder, "documents"), held_out="crc32(cast(doc_id as string)) % 7 = 2")

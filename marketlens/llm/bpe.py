@@ -235,6 +235,18 @@ def encode_documents(documents: DataFrame, path: str, text: str = "text", ids: s
     return documents.mapInArrow(run, documents.selectExpr("*", f"cast('' as binary) as `{ids}`").schema)
 
 
+def decode_documents(encoded: DataFrame, path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """Adds the text that each row's ids stand for; null ids give a null text."""
+    encoded = encoded.drop(decoded)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [decode(np.frombuffer(i.as_buffer(), dtype="<u4").tolist(), path) if i.is_valid else None for i in batch.column(ids)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, decoded])
+
+    return encoded.mapInArrow(run, encoded.selectExpr("*", f"'' as `{decoded}`").schema)
+
+
 def token_digests(encoded: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """Per document: number of ids, and the SHA-256 of the ids in decimal and of the text they decode to."""
 

@@ -14,6 +14,7 @@ from ..session import new_work_dir
 from . import pii, secrets
 from .bpe import encode_documents, token_digests
 from .decontamination import find_benchmark_passages, passage_report
+from .importance import select_documents
 from .mixing import score_documents
 from .simhash import near_duplicates
 from .spans import span_report
@@ -76,3 +77,8 @@ def words_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of each document; a seventh of the documents, by a checksum of the id, is held out of training."""
     return score_documents(_table(spark, folder, "documents"), held_out="crc32(cast(doc_id as string)) % 7 = 2")
+
+
+def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents kept for their likeness to those labelled good and not toxic, with their importance."""
+    return select_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality = 1 and toxic = 0").select("doc_id", "importance")

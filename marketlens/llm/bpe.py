@@ -56,7 +56,7 @@ class ReusingEncoder:
     hashes.
     """
 
-    def __init__(self, path: str, chunk_bits: int = 12, words: int = 1_500_000, chunk_ids: int = 4_000_000):
+    def __init__(self, path: str, chunk_bits: int = 12, words: int = 600_000, chunk_ids: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()

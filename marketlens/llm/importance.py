@@ -35,11 +35,12 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     hashes = words.hashes()
     again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (words.document[1:] == words.document[:-1]))
     buckets = np.uint64(64 - _BUCKETS)
-    counted = np.concatenate([mixed(signs.hashes()) >> np.uint64(8), np.zeros(len(again), dtype=np.uint64)])
-    owner = np.concatenate([signs.document, words.document[again]])
-    pairs, times = np.unique(np.stack([owner.astype(np.uint64), counted]), axis=1, return_counts=True) if len(owner) else (np.zeros((2, 0), dtype=np.uint64), np.zeros(0))
-    levels = mixed(pairs[1] + np.floor(np.log2(np.maximum(times, 1))).astype(np.uint64) + np.uint64(1)) >> buckets
-    document = np.concatenate([words.document, pairs[0].astype(np.int64)])
+    # 40 bits for the n-gram and the rest for the document, so that one sort counts both
+    counted = np.concatenate([signs.hashes() >> np.uint64(24), np.zeros(len(again), dtype=np.uint64)])
+    owner = np.concatenate([signs.document, words.document[again]]).astype(np.uint64)
+    pairs, times = np.unique(owner << np.uint64(40) | counted, return_counts=True)
+    levels = mixed(((pairs & np.uint64((1 << 40) - 1)) << np.uint64(6)) + np.log2(np.maximum(times, 1)).astype(np.uint64) + np.uint64(1)) >> buckets
+    document = np.concatenate([words.document, (pairs >> np.uint64(40)).astype(np.int64)])
     found = np.unique(document << _BUCKETS | np.concatenate([hashes >> buckets, levels]).astype(np.int64))
     return found >> _BUCKETS, found & (1 << _BUCKETS) - 1
 
@@ -54,7 +55,7 @@ def fit_importance(labelled: DataFrame, least_share: float = 0.002, deviations:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, (1 << _BUCKETS) + 1), dtype=np.int64)  # the last place counts texts
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            for rows, data, offsets in text_slices(batch, "text", 1 << 19):
                 target = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)
                 document, bucket = _features(data, offsets)
                 counts[0, :-1] += np.bincount(bucket, minlength=1 << _BUCKETS)
@@ -82,9 +83,9 @@ def with_importance(documents: DataFrame, ratios: np.ndarray, text: str = "text"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, text):
+            for rows, data, offsets in text_slices(batch, text, 1 << 19):
                 document, bucket = _features(data, offsets)
-                sums = np.bincount(document, shared.value[bucket], minlength=len(rows))
+                sums = np.bincount(document, shared.value[bucket], minlength=len(rows)).astype(np.float64)  # of nothing it gives integers
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(sums)], names=[*rows.schema.names, "importance"])
 
     return documents.mapInArrow(run, documents.selectExpr("*", "0D as importance").schema)

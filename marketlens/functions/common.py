@@ -29,8 +29,14 @@ def money_sum(c) -> Column:
 
 
 def money_avg(c) -> Column:
-    """Mean of decimal money rounded half-up to 9 places."""
-    return F.round(F.avg(_col(c)), 9).cast(MONEY_TOTAL)
+    """Mean of decimal money rounded half-up to 9 places.
+
+    Rounded once, by whole-number division: ``avg`` rounds on its own before.
+    """
+    total, n = F.sum(_col(c)), F.count(_col(c)).cast("decimal(20,0)")
+    doubled = (F.abs(total) * F.lit(2_000_000_000)).cast("decimal(38,0)") + n
+    whole = ((doubled - doubled % (n * 2)) / (n * 2)).cast("decimal(20,0)")
+    return (F.when(n > 0, whole * F.signum(total).cast("decimal(1,0)")).cast("decimal(20,0)") * F.lit("0.000000001").cast("decimal(9,9)")).cast(MONEY_TOTAL)
 
 
 def zero_money() -> Column:

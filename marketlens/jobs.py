@@ -14,6 +14,7 @@ when a job is run without its own, so results are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -411,9 +412,9 @@ def _history_raw(spark, root, upto=None):
 
 
 def drop_months(spark, root):
-    """The drop months present in the members feed, in order."""
-    rows = read_feed(spark, root, "users").select("drop_month").distinct().collect()
-    return sorted(r[0] for r in rows if r[0] is not None)
+    """The drop months present in any feed, in order."""
+    months = reduce(DataFrame.union, [read_feed(spark, root, n).select("drop_month").distinct() for n in FEEDS])
+    return sorted(r[0] for r in months.distinct().collect() if r[0] is not None)
 
 
 def replay_refresh(spark, root, work, lookback_days=0, as_of=AS_OF, run_ts=RUN_TS):

@@ -202,23 +202,25 @@ def notification_conversion(notifications: DataFrame, purchases: DataFrame,
                             window_days: int = CONVERSION_WINDOW_DAYS) -> DataFrame:
     """Per notification type and channel: sent, opened, and followed by a purchase.
 
-    A notification converts when its member buys on its send day or within
-    ``window_days`` after. The range condition becomes an equi-join: each
-    distinct (member, send day) is expanded to the days of its window and
-    joined to distinct (buyer, purchase day), so the fan-out is fixed at
-    ``window_days + 1`` rows per pair whatever the data; the converted pairs
-    are then joined back to every notification row.
+    A notification converts when its member buys at or after its send time and
+    within ``window_days`` of 24 hours. The range condition becomes an equi-join:
+    each distinct (member, send time) is expanded to the days of its window and
+    joined to the buyer's first and last purchase time of each day, so the
+    fan-out is fixed at ``window_days + 1`` rows whatever the data. The times
+    decide on the first and last day; on the days between, any purchase counts.
     """
     c = F.col
-    pairs = (notifications.where(c("user_id").isNotNull() & c("sent_date").isNotNull())
-             .select("user_id", "sent_date").distinct())
-    days = pairs.withColumn("day", F.explode(F.sequence(c("sent_date"),
-                                                        F.date_add(c("sent_date"), window_days))))
-    bought = (purchases.where(c("buyer_id").isNotNull() & c("purchase_date").isNotNull())
-              .select(c("buyer_id").alias("user_id"), c("purchase_date").alias("day")).distinct())
-    converted = (days.join(bought, ["user_id", "day"], "left_semi")
-                 .select("user_id", "sent_date").distinct().withColumn("converted", F.lit(True)))
-    flagged = notifications.join(converted, ["user_id", "sent_date"], "left")
+    pairs = (notifications.where(c("user_id").isNotNull() & c("sent_at").isNotNull())
+             .select("user_id", "sent_at").distinct())
+    days = pairs.withColumn("day", F.explode(F.sequence(F.to_date("sent_at"),
+                                                        F.date_add(F.to_date("sent_at"), window_days))))
+    bought = (purchases.where(c("buyer_id").isNotNull() & c("purchase_timestamp").isNotNull())
+              .groupBy(c("buyer_id").alias("user_id"), F.to_date("purchase_timestamp").alias("day"))
+              .agg(F.min("purchase_timestamp").alias("first"), F.max("purchase_timestamp").alias("last")))
+    until = c("sent_at") + F.expr(f"interval {window_days} days")
+    converted = (days.join(bought, ["user_id", "day"]).where((c("last") >= c("sent_at")) & (c("first") <= until))
+                 .select("user_id", "sent_at").distinct().withColumn("converted", F.lit(True)))
+    flagged = notifications.join(converted, ["user_id", "sent_at"], "left")
     out = flagged.groupBy("notification_type", "channel").agg(
         F.count(F.lit(1)).alias("sent"),
         F.count_if(F.coalesce(c("was_opened"), F.lit(False))).alias("opened"),

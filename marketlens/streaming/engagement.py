@@ -26,12 +26,17 @@ from ..schemas import DROP_MONTH, FEEDS, raw_schema
 from ..sources.csv import READ_OPTIONS, restore_empty_strings
 
 
+# A file stream skips files dated more than this before the newest one it has
+# read. Drops keep old dates when copied, so the limit lies beyond any history.
+MAX_FILE_AGE = "36500d"
+
+
 def table_stream(spark: SparkSession, root: str, feed: str, max_files: int | None = None) -> DataFrame:
     """A raw feed table read as a stream of its Parquet files, in file order."""
     spec = FEEDS[feed]
     escaped = re.sub(r"([\[\]*?{}])", r"[\1]", spec.table)
     path = f"{root.rstrip('/')}/{escaped}.parquet*"
-    reader = spark.readStream.schema(raw_schema(feed, with_drop_month=True))
+    reader = spark.readStream.schema(raw_schema(feed, with_drop_month=True)).option("maxFileAge", MAX_FILE_AGE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
@@ -186,7 +191,8 @@ def ingest_new_drops(spark: SparkSession, drops_root: str, feed: str, target: st
     batch job, since readers of a streaming sink follow its log only.
     The run processes what is available, then stops.
     """
-    reader = spark.readStream.schema(FEEDS[feed].schema).options(**READ_OPTIONS).option("mode", "FAILFAST")
+    reader = (spark.readStream.schema(FEEDS[feed].schema).options(**READ_OPTIONS).option("mode", "FAILFAST")
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     rows = restore_empty_strings(reader.csv(f"{drops_root.rstrip('/')}/raw/*/{feed}.csv"))

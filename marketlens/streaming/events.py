@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.common import MONEY_TOTAL, money
 from ..functions.keys import monthly_key
 from ..plans import storage
-from .engagement import kpis_from_events, run_available
+from .engagement import MAX_FILE_AGE, kpis_from_events, run_available
 
 ENVELOPE = "event_type string, event_key string, user_id bigint, item_key string, " \
            "event_ts timestamp_ntz, event_date date, amount decimal(38,9), payload string"
@@ -59,7 +59,7 @@ def read_bus(spark: SparkSession, bus: str, kafka_servers: str | None = None) ->
         raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
                .option("subscribePattern", f"{bus}[.].*").option("startingOffsets", "earliest").load())
         return raw.select(F.from_json(F.col("value").cast("string"), ENVELOPE).alias("e")).select("e.*")
-    return spark.readStream.schema(ENVELOPE).parquet(bus)
+    return spark.readStream.schema(ENVELOPE).option("maxFileAge", MAX_FILE_AGE).parquet(bus)
 
 
 def consume_daily_kpis(spark: SparkSession, envelopes: DataFrame, out_root: str) -> DataFrame:

@@ -178,3 +178,23 @@ def test_purchase_click_latency_as_of_rules(spark):
     assert got[keys[2]] == (clicks[4], 75 * 60)
     assert got[keys[3]] == (None, None)
     assert got[keys[4]] == (None, None)
+
+
+def test_notification_conversion_compares_times(spark):
+    from marketlens.operators.analytics import notification_conversion
+
+    sent = T(2025, 1, 10, 12)
+    bought = {1: T(2025, 1, 10, 6), 2: T(2025, 1, 10, 13), 3: T(2025, 1, 17, 12), 4: T(2025, 1, 17, 12, 0, 1), 5: T(2025, 1, 12)}
+    notes = spark.createDataFrame([(k, sent, "promo", f"c{k}", True) for k in range(1, 7)],
+                                  "user_id long, sent_at timestamp, notification_type string, channel string, was_opened boolean")
+    buys = spark.createDataFrame([(k, t) for k, t in bought.items()], "buyer_id long, purchase_timestamp timestamp")
+    found = {r.channel: r.converted for r in notification_conversion(notes, buys).collect()}
+    assert found == {"c1": 0, "c2": 1, "c3": 1, "c4": 0, "c5": 1, "c6": 0}
+
+
+def test_money_means_round_once(spark):
+    from marketlens.functions.common import money_avg
+
+    rows = [(1, Decimal("0.01"))] * 9996 + [(1, Decimal("0.00"))] * 5 + [(2, Decimal("-0.01")), (2, Decimal("-0.02")), (2, None), (3, None)]
+    means = {r.g: r.m for r in spark.createDataFrame(rows, "g int, x decimal(38,2)").groupBy("g").agg(money_avg("x").alias("m")).collect()}
+    assert means == {1: Decimal("0.009995000"), 2: Decimal("-0.015000000"), 3: None}

@@ -95,3 +95,19 @@ def test_event_bus_consumer_matches_direct_streams(spark, odd):
     bus = spark.read.parquet(f"{work}/bus")
     n = sum(spark.read.parquet(f"{odd}/{t}.parquet").count() for t in ("impressions", "listing_clicks", "purchases"))
     assert bus.count() == n
+
+
+def test_older_dated_drop_file_is_ingested(spark):
+    import os
+    import time
+
+    work = tempfile.mkdtemp(prefix="old-drop-")
+    header = "impression_id,search_id,user_id,item_id,position,timestamp,impression_date\n"
+    for month, age in (("2025-02", 0), ("2025-01", 60)):  # made-up rows; the second file is dated 60 days before the first
+        path = f"{work}/raw/{month}/impressions.csv"
+        os.makedirs(os.path.dirname(path))
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(f"{header}1,1,1,1,1,{month}-02 10:00:00,{month}-02\n")
+        os.utime(path, (time.time() - age * 86400,) * 2)
+        rows = engagement.ingest_new_drops(spark, work, "impressions", f"{work}/target", f"{work}/checkpoint")
+    assert rows.count() == 2

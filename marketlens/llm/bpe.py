@@ -207,13 +207,13 @@ def encoder(path: str) -> ReusingEncoder:
 
 @lru_cache(maxsize=2)
 def token_bytes(path: str) -> list[bytes]:
-    """The bytes of each id of a tokenizer file; a worker that only decodes holds nothing else."""
+    """The bytes of each id of a tokenizer file."""
     return _token_bytes(Tokenizer.from_file(path))
 
 
-def decode(ids: list[int], path: str) -> str:
-    """The text that ids stand for."""
-    return b"".join(map(token_bytes(path).__getitem__, ids)).decode("utf-8", "replace")
+def decode(ids: list[int], table: list[bytes]) -> str:
+    """The text that ids stand for, by the bytes of each id."""
+    return b"".join(map(table.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def encode_documents(documents: DataFrame, path: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -238,10 +238,11 @@ def encode_documents(documents: DataFrame, path: str, text: str = "text", ids: s
 def decode_documents(encoded: DataFrame, path: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Adds the text that each row's ids stand for; null ids give a null text."""
     encoded = encoded.drop(decoded)
+    table = token_bytes(path)  # sent along, so that workers that only decode load no tokenizer
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [decode(np.frombuffer(i.as_buffer(), dtype="<u4").tolist(), path) if i.is_valid else None for i in batch.column(ids)]
+            texts = [decode(np.frombuffer(i.as_buffer(), dtype="<u4").tolist(), table) if i.is_valid else None for i in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, decoded])
 
     return encoded.mapInArrow(run, encoded.selectExpr("*", f"'' as `{decoded}`").schema)
@@ -249,6 +250,7 @@ def decode_documents(encoded: DataFrame, path: str, ids: str = "ids", decoded: s
 
 def token_digests(encoded: DataFrame, path: str, key: str = "doc_id", ids: str = "ids") -> DataFrame:
     """Per document: number of ids, and the SHA-256 of the ids in decimal and of the text they decode to."""
+    table = token_bytes(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +258,7 @@ def token_digests(encoded: DataFrame, path: str, key: str = "doc_id", ids: str =
             for found in batch.column(1):
                 numbers = np.frombuffer(found.as_buffer(), dtype="<u4").tolist()
                 out.append((len(numbers), hashlib.sha256(str(numbers)[1:-1].replace(" ", "").encode()).hexdigest(),
-                            hashlib.sha256(decode(numbers, path).encode()).hexdigest()))
+                            hashlib.sha256(decode(numbers, table).encode()).hexdigest()))
             columns = [pa.array(c, type=t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.string()))] if out else [pa.array([], t) for t in (pa.int64(), pa.string(), pa.string())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[key, "n_tokens", "ids_sha256", "decoded_sha256"])
 

@@ -60,11 +60,12 @@ def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: _P
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 19) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Splits a batch into runs of rows with about ``max_bytes`` of text, a row at least.
 
     Yields the rows, their text bytes and the offset of each row's text in
-    them. A null text counts as empty.
+    them. A null text counts as empty. Python workers live on between tasks, so
+    the memory freed since is handed back to the system after each batch.
     """
     texts = batch.column(batch.schema.get_field_index(column)).fill_null("")
     wide = pa.types.is_large_string(texts.type)
@@ -79,6 +80,8 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 21) ->
         end = min(end, len(texts))
         yield batch.slice(begin, end - begin), data[offsets[begin]:offsets[end]], offsets[begin:end + 1] - offsets[begin]
         begin = end
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

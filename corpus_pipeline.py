@@ -43,9 +43,12 @@ def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
-    encoded = decode_documents(encode_documents(docs, tokenizer_path()), tokenizer_path())
-    return encoded.select("doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+    """Token ids of each document, and whether they decode to its text.
+
+    The ids are stored first, so that encoding and decoding don't need their workers' memory at the same time.
+    """
+    encoded = stored(encode_documents(docs, tokenizer_path()), "ids")
+    return decode_documents(encoded, tokenizer_path()).select("doc_id", "lang", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
                           (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 

@@ -60,6 +60,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Work folders made by this process and not yet removed.
+_MADE: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint root for one job run."""
     root = checkpoint_root(spark)
@@ -68,9 +72,20 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
         os.makedirs(path[len("file:"):], exist_ok=True)
     elif "://" not in path:
         os.makedirs(path, exist_ok=True)
+    _MADE.add(path)
     return path
 
 
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` made in this process; any other path is an error."""
+    if path not in _MADE:
+        raise ValueError(f"{path} was not made by this process")
+    _MADE.discard(path)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def local_path(path: str) -> str | None:
     """The file-system path for a local ``file:`` or plain path, else None."""
     if path.startswith("file:"):

@@ -33,18 +33,45 @@ def uniform(seed, *parts: Column) -> Column:
 # Quantile levels probed in one pass: 1, 1/2, 1/4, ... down to 2^-40.
 _LEVELS = [2.0 ** -k for k in range(41)]
 
+# Copies of one row that a task lists at a time.
+_COPIES = 100_000
+
+
+def numbered_copies(df: DataFrame) -> DataFrame:
+    """Add ``_copy``: 1, 2, ... for the equal rows of each kind.
+
+    Equal rows are counted before they are shuffled and listed again
+    afterwards. Rows with very many copies are listed in blocks, which spread
+    over the tasks.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    last = F.col("_copies")
+    few = counts.where(last <= _COPIES).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), last)).alias("_copy"))
+    blocks = (counts.where(last > _COPIES)
+                    .withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(_COPIES).cast("long"))))
+                    .repartition("_from", *cols))
+    many = blocks.select(*cols, F.explode(F.sequence("_from", F.least(last, F.col("_from") + _COPIES - 1))).alias("_copy"))
+    return few.unionByName(many)
+
+
+def scored_rows(df: DataFrame, weight: Column, seed) -> DataFrame:
+    """Eligible rows with their sampling key ``_score``: -ln(u) / w, one draw u for each copy of a row."""
+    eligible = df.where(weight.cast("double") > 0)
+    return (numbered_copies(eligible)
+            .withColumn("_text", F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+            .withColumn("_score", -F.log(uniform(seed, F.col("_text"), F.col("_copy"))) / weight.cast("double")))
+
 
 def _top_by_score(scored: DataFrame, n: int, accuracy: int = 10000) -> DataFrame:
-    """The n rows with the smallest ``_score`` (ties by row text), exactly.
-
-    A global ``orderBy().limit(n)`` would merge n candidates from every task
-    in one place. Instead one aggregate pass counts the rows and sketches
-    score quantiles at halving levels; the smallest level that surely keeps
-    n rows gives a threshold, and only rows under it are ranked. If the
-    threshold keeps too few rows, the full ranking runs, so the result is
-    exact either way.
+    """The n rows with the smallest ``_score`` (ties by row text and copy), exactly.
+
+    One aggregate pass counts the rows and sketches score quantiles at halving
+    levels. The smallest level that surely keeps n rows gives a threshold, and
+    only rows under it are ranked, across tasks. If the threshold keeps too few
+    rows, all are ranked, so the result is exact either way.
     """
-    order = [F.col("_score"), F.col("_text")]
+    order = [F.col("_score"), F.col("_text"), F.col("_copy")]
     stats = scored.agg(F.count(F.lit(1)).alias("n"),
                        F.percentile_approx("_score", _LEVELS, accuracy).alias("q")).first()
     eligible, quantiles = stats["n"], stats["q"]
@@ -53,11 +80,10 @@ def _top_by_score(scored: DataFrame, n: int, accuracy: int = 10000) -> DataFrame
     needed = 1.5 * n / eligible + 2.0 / accuracy + 10.0 / eligible
     usable = [q for level, q in zip(_LEVELS, quantiles or []) if level >= needed and level < 1.0]
     if usable:
-        top = scored.where(F.col("_score") <= F.lit(usable[-1])).orderBy(*order).limit(n)
-        top = top.checkpoint(eager=True)
-        if top.count() == n:
-            return top
-    return scored.orderBy(*order).limit(n)
+        ranked = dense_numbers(scored.where(F.col("_score") <= F.lit(usable[-1])), order)
+        if ranked.count() >= n:
+            return ranked.where(F.col("_n") <= n)
+    return dense_numbers(scored, order).where(F.col("_n") <= n)
 
 
 def sample_weighted(df: DataFrame, n: int, weight: Column, seed: int) -> DataFrame:
@@ -65,15 +91,10 @@ def sample_weighted(df: DataFrame, n: int, weight: Column, seed: int) -> DataFra
 
     Successive sampling by weight (Efraimidis and Spirakis, 2006): each
     row gets the key -ln(u) / w and the n smallest keys win. Rows with a
-    null or non-positive weight are never drawn.
+    null or non-positive weight are never drawn. Equal rows are drawn
+    independently of each other.
     """
-    cols = df.columns
-    text = row_text(df)
-    scored = (df.withColumn("_w", weight.cast("double"))
-                .where(F.col("_w").isNotNull() & (F.col("_w") > 0))
-                .withColumn("_text", text)
-                .withColumn("_score", -F.log(uniform(seed, F.col("_text"))) / F.col("_w")))
-    return _top_by_score(scored, n).select(*cols)
+    return _top_by_score(scored_rows(df, weight, seed), n).select(*df.columns)
 
 
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
@@ -89,16 +110,15 @@ def dense_numbers(df: DataFrame, order: list[Column], weight: str | None = None)
     partition is numbered by a window over that partition alone, and the
     counts (and weight sums) of all earlier partitions are added. Only one
     row per partition is combined across partitions, so no window spans the
-    whole table. The laid-out rows are checkpointed so the partition totals
+    whole table. There are ``spark.sql.shuffle.partitions`` ranges at most;
+    adaptive execution merges small ones. The laid-out rows are checkpointed so the partition totals
     and the local numbers come from the same materialisation.
     """
-    spark = df.sparkSession
-    parts = max(1, spark.sparkContext.defaultParallelism)
     # Rows equal in ``order`` are interchangeable; their input position breaks
     # the tie so a large group of copies spreads over several range partitions.
     order = [*order, F.col("_pos")]
     laid = (df.withColumn("_pos", F.monotonically_increasing_id())
-              .repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id()))
     laid = laid.checkpoint(eager=True)
     w = F.col(weight) if weight else F.lit(0)

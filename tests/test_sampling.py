@@ -50,18 +50,32 @@ def test_inclusion_frequencies_follow_successive_sampling(spark):
     weights = [1.0, 2.0, 3.0, 4.0]
     seeds = 4000
     rows = spark.createDataFrame([(i, w) for i, w in enumerate(weights)], "id long, w double")
-    text = sampling.row_text(rows)
-    grid = rows.withColumn("_text", text).crossJoin(spark.range(seeds).withColumnRenamed("id", "seed"))
-    # the operator's key, one seed per group: -ln(u(seed, row)) / w
-    u = sampling.uniform(F.col("seed"), F.col("_text"))
-    keyed = grid.withColumn("k", -F.log(u) / F.col("w"))
-    top = keyed.withColumn("r", F.row_number().over(Window.partitionBy("seed").orderBy("k"))).where("r <= 2")
+    # one sample for each seed, in one pass
+    keyed = sampling.scored_rows(rows.crossJoin(spark.range(seeds).withColumnRenamed("id", "seed")), F.col("w"), F.col("seed"))
+    top = keyed.withColumn("r", F.row_number().over(Window.partitionBy("seed").orderBy("_score"))).where("r <= 2")
     freq = {r["id"]: r["count"] / seeds for r in top.groupBy("id").count().collect()}
     expected = _successive_probabilities(weights, 2)
     for i, p in enumerate(expected):
         assert abs(freq.get(i, 0.0) - p) < 0.03, (i, freq, expected)
 
 
+def test_equal_rows_are_drawn_independently(spark):
+    seeds = 4000
+    rows = spark.createDataFrame([(1,), (1,), (2,)], "id long").crossJoin(spark.range(seeds).withColumnRenamed("id", "seed"))
+    keyed = sampling.scored_rows(rows, F.lit(1.0), F.col("seed"))
+    top = keyed.withColumn("r", F.row_number().over(Window.partitionBy("seed").orderBy("_score"))).where("r <= 2")
+    assert abs(top.where("id = 2").count() / seeds - 2 / 3) < 0.03
+
+
+def test_rows_with_many_copies_are_numbered_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_COPIES", 10)
+    rows = spark.range(57).select(F.when(F.col("id") < 50, 7).otherwise(F.col("id")).alias("v"), F.lit(None).cast("string").alias("w"))
+    got = sorted(tuple(r) for r in sampling.numbered_copies(rows).select("v", "_copy").collect())
+    assert got == sorted([(7, k) for k in range(1, 51)] + [(v, 1) for v in range(50, 57)])
+    sample = sampling.sample_exact(rows, 20, 5)
+    assert sample.count() == 20 and _rows(sample) == _rows(sampling.sample_exact(rows.repartition(7), 20, 5))
+
+
 def test_sample_exact_returns_all_when_n_is_large(spark, sf001):
     listings = spark.read.parquet(f"{sf001}/listings.parquet")
     out = sampling.sample_exact(listings, 10 ** 6, 3)

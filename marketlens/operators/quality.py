@@ -20,6 +20,13 @@ NOT_NULL_COLUMNS = ["table_name", "column_name", "failures", "passed"]
 VALUE_COLUMNS = ["table_name", "column_name", "value", "n_records"]
 
 
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """All rows of many results, united by halves: every union analyses its whole plan, so a chain of them is slow."""
+    while len(parts) > 1:
+        parts = [a.union(b) for a, b in zip(parts[::2], parts[1::2])] + parts[len(parts) - len(parts) % 2:]
+    return parts[0]
+
+
 def _unpivot_counts(counts: DataFrame, table: str, names: list[str]) -> DataFrame:
     """One row per column of a one-row DataFrame of counts."""
     pairs = ", ".join(f"'{n}', `{n}`" for n in names)
@@ -185,5 +192,5 @@ def quality_report(tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame
         parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(rule.table).alias("table_name"), F.lit(rule.column).alias("column_name"),
             F.lit(rule.kind).alias("rule"), "failures"))
-    out = reduce(DataFrame.unionByName, parts)
+    out = union_all(parts)
     return out.select(*REPORT_COLUMNS[:4], (F.col("failures") == 0).alias("passed"))

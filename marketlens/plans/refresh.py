@@ -106,8 +106,9 @@ def stored_marks(spark: SparkSession, root: str, columns: dict[str, str]) -> dic
     table has no mark (None).
     """
     parts = []
+    tables = storage.read_all(spark, root, columns)
     for name, column in columns.items():
-        df = storage.read_stored_or_none(spark, root, name)
+        df = tables[name]
         if df is not None:
             parts.append(df.agg(F.max(column).alias("mark")).select(F.lit(name).alias("t"), "mark"))
     marks = {name: None for name in columns}
@@ -164,7 +165,7 @@ def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as
 
     _run_level([staged_task(n, t) for n, t in staging.STAGED.items()], parallelism)
 
-    s = {n: stored(n) for n in staging.STAGED}
+    s = storage.read_all(spark, root, staging.STAGED)
 
     def since_filter(df, name, column):
         return incremental_filter(df, marks.get(name), column, lookback_days)
@@ -207,7 +208,7 @@ def refresh_models(spark: SparkSession, raw: dict[str, DataFrame], root: str, as
         rebuilt("mart_category_performance", lambda: marts.mart_category_performance(
             s["stg_items"], s["stg_purchases"], engagement, run_ts)),
     ], parallelism)
-    return {name: stored(name) for name in MODEL_ORDER}
+    return storage.read_all(spark, root, MODEL_ORDER)
 
 
 def _store_incremental(spark, root, name, batch, keys, full_refresh, since):

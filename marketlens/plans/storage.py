@@ -9,10 +9,14 @@ skip data for selective filters.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from .concurrency import run_all
+
 PARTITION_COL = "month"
 
 
@@ -45,6 +49,12 @@ def read_stored_or_none(spark: SparkSession, root: str, name: str) -> DataFrame
         return None
 
 
+def read_all(spark: SparkSession, root: str, names, parallelism: int = 8) -> dict[str, DataFrame | None]:
+    """Several stored tables, opened side by side; a missing table is None."""
+    names = list(names)
+    return dict(zip(names, run_all([partial(read_stored_or_none, spark, root, n) for n in names], parallelism)))
+
+
 def with_month(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumn(PARTITION_COL, F.trunc(F.col(date_col), "month"))
 

@@ -1,9 +1,9 @@
 """Exact top-k search by inner product.
 
 Vectors are rotated so that most of their length lies in the first coordinates
-(the right singular vectors of the whole table), and each task takes its
-vectors by descending length. A query leaves a task once the product of the
-lengths falls below its k-th best score. Before that, the inner product over
+(the right singular vectors of the whole table), and each stored file holds its
+vectors by descending length. A query skips a slice of vectors if its length
+times the longest of them falls below its k-th best score. Otherwise, the inner product over
 the first coordinates plus the product of the lengths of the rest bounds the
 score from above (Cauchy-Schwarz), and only pairs whose bound reaches the k-th
 best score are computed in full. The longest vectors of all give every task a
@@ -71,9 +71,10 @@ class _Queries:
         self.query, self.found, self.score = (np.zeros(0, dtype=np.int64) for _ in range(3))
 
     def scan(self, ids: np.ndarray, values: np.ndarray, lengths: np.ndarray) -> None:
-        """Takes in vectors sorted by descending length."""
-        slack = 1e-9 * self.length * lengths[0] + 1e-6  # rounding of the bounds
-        live = np.flatnonzero(self.length * lengths[0] + slack >= self.least)
+        """Takes in vectors in any order; fewer queries need them where their lengths are alike."""
+        longest = lengths.max(initial=0)
+        slack = 1e-9 * self.length * longest + 1e-6  # rounding of the bounds
+        live = np.flatnonzero(self.length * longest + slack >= self.least)
         if not len(live):
             return
         turned = values @ self.rotation

@@ -127,6 +127,20 @@ def test_top_inner_products(spark):
     assert found == expected
 
 
+def test_top_inner_products_over_many_small_files(spark):
+    draw = np.random.default_rng(8)
+    whole = np.floor(256 * (draw.normal(size=(3000, 6)) * draw.pareto(1.0, size=(3000, 1))).astype(np.float32).astype(float)).astype(int)
+    vectors = spark.createDataFrame([(k, [x / 256 for x in v]) for k, v in enumerate(whole.tolist())], "vec_id long, embedding array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")  # a task then reads the ends of some files before the starts of others
+    try:
+        found = {tuple(r) for r in top_inner_products(vectors, F.col("vec_id") % 50 == 0, longest=10).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found == {(q, rank + 1, i, -score) for q in range(0, 3000, 50)
+                     for rank, (score, i) in enumerate(sorted((-int(whole[q] @ v), i) for i, v in enumerate(whole) if i != q)[:5])}
+
+
 def test_repeated_passages(spark, odd_rows):
     draw = random.Random(4)
     texts = {}

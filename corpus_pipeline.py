@@ -26,9 +26,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    first = near_duplicates(docs, shingle=3, bits=2).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one row of each near-duplicate group, the one with the smallest id.
+
+    Rows without an id come last in their group. Of rows with the same id, the
+    hash of all columns decides, and of equal rows one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("hash"))
+    rows = docs.withColumn("_row", row)
+    first = stored(near_duplicates(rows, shingle=3, bits=2, key="_row").where("_row = component_id").groupBy("_row").count(), "first")
+    single = rows.join(first.where("count = 1"), "_row", "left_semi")
+    equal = rows.join(first.where("count > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.select(docs.columns).union(equal.select(docs.columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

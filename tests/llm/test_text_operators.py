@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_one_of_each_group
 from marketlens.llm import pii, secrets
 from marketlens.llm.bpe import ReusingEncoder, decode_documents, encode_documents, token_digests
 from marketlens.llm.components import connected_components
@@ -104,6 +105,13 @@ def test_near_duplicates(odd_rows, no_rows):
     assert near_duplicates(no_rows).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, unnamed = "alpha beta gamma delta", "nobody gave this text an id"
+    rows = [(1, same), (1, same), (2, same), (None, same), (None, unnamed), (None, unnamed), (3, "the first text of the third"), (3, "and quite another one")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, unnamed), (1, same), (3, "and quite another one"), (3, "the first text of the third")]
+
+
 def test_benchmark_passages(spark, odd_rows):
     items = spark.createDataFrame([(1, "TWO, three four"), (2, "word word"), (3, None), (4, "..."), (None, "ok"), (1, "zzz")], "item_id int, text string")
     for block in (200_000, 2):

@@ -73,8 +73,16 @@ def find_patterns(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _shape(mention: str) -> str:
-    return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 9)), mention))[:24]
+def _shape(mention: str) -> str | None:
+    """How many digits and groups of them a number has, and the signs between them; nothing for other mentions.
+
+    Only numbers can be open without a link, so other shapes tell nothing. With 7
+    to 15 digits and five signs there are fewer than 9 * 15 * 32 shapes.
+    """
+    if not _NUMBER.fullmatch(mention):
+        return None
+    groups = re.findall(r"[0-9]+", mention)
+    return f"{sum(map(len, groups))},{len(groups)},{''.join(s for s in ' ().-' if s in mention)}"
 
 
 def _mentions(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int, int, str]]:
@@ -150,8 +158,8 @@ def fit_field(documents: DataFrame, text: str = "text") -> Field:
     """Counts labels, neighbours and linked mentions over all documents.
 
     Open mentions count as unlabelled shapes only where nothing links them. The
-    result is small: one count for each shape of at most 24 characters that
-    occurs in several tasks or documents, and for each pair of labels.
+    result is small whatever the corpus: one count for each label and shape of a
+    number, and for each pair of labels.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,13 +173,14 @@ def fit_field(documents: DataFrame, text: str = "text") -> Field:
                     nodes = _mentions(t, found)
                     chain, skip = _edges(nodes)
                     linked = {k for e in skip for k in e}
-                    counts.update(f"shape|{max(0, label)}|{_shape(t[a:b])}" for k, (a, b, label, _) in enumerate(nodes) if label > 0 or k not in linked)
+                    counts.update(f"shape|{max(0, label)}|{shape}" for k, (a, b, label, _) in enumerate(nodes)
+                                  if (label > 0 or k not in linked) and (shape := _shape(t[a:b])))
                     for name, edges in (("chain", chain), ("skip", skip)):
                         counts.update(f"{name}|{nodes[a][2]}|{nodes[b][2]}" for a, b in edges if nodes[a][2] > 0 and nodes[b][2] > 0)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], names=["name", "n"])
 
     rows = documents.select(text).mapInArrow(run, "name string, n long").groupBy("name").agg(F.sum("n").alias("n"))
-    return Field({r.name: r.n for r in rows.orderBy(F.desc("n"), "name").limit(10_000).collect()})
+    return Field({r.name: r.n for r in rows.collect()})
 
 
 def find_personal_data(text: str, field: Field) -> list[tuple[str, int, int, bool]]:

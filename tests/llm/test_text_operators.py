@@ -204,6 +204,16 @@ def test_text_probabilities(spark, odd_rows, no_rows):
     rows = [(k, " ".join(draw.choice(["the", "cat", "sat", "on", "mat"]) for _ in range(60))) for k in range(200)]
     rows += [(k, "".join(draw.choice("qxzjkvw ") for _ in range(200))) for k in range(1000, 1003)]
     scored = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id % 7 = 2 or doc_id >= 1000").collect()}
+def test_field_counts_rare_numbers(spark):
+    # made-up people: more forms of addresses than numbers, each found twice
+    from itertools import islice, product
+
+    names = ["a".join("1" * n for n in sizes) for sizes in islice(product(range(1, 10), repeat=5), 10_001)]
+    texts = [" ".join(f"{n}@example.com" for n in names[k::50]) for k in range(50)] * 2 + ["Call +1 (017) 555-7713, order 1234567."]
+    field = pii.fit_field(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert field.shapes[pii._shape("7654321")].argmax() == 0
+
+
     assert max(scored[k].bits_per_byte for k in range(2, 200, 7)) < 2 < 6 < min(scored[k].bits_per_byte for k in range(1000, 1003))
     odd = {r.doc_id: r for r in score_documents(odd_rows, "doc_id = 1").collect()}
     assert odd[2].n_tokens == odd[3].n_tokens == 1 and odd[2].score < 0 and score_documents(no_rows, "false").count() == 0

@@ -22,13 +22,14 @@ STRUCTURED = ("der_key", "ssh_key", "signed_token")  # found by decoding
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-# runs of base64 or hex, over several lines where every line but the last is a full one
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{48,}+(?:\r?\n[A-Za-z0-9+/]{1,76}+)*+={0,2}")
+# a line of base64 or hex, and a line after it; line breaks may be written out as in JSON
+_LINE = re.compile(r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)n)|(?<=\\n))[A-Za-z0-9+/_-]{48,}+={0,2}")
+_NEXT = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)([A-Za-z0-9+/]++={0,2})")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++")
 
 
 def _decoded(run: str) -> bytes | None:
-    run = re.sub(r"[\r\n=]", "", run)
+    run = run.replace("=", "")
     if re.fullmatch(r"[0-9A-Fa-f]+", run):
         return bytes.fromhex(run) if len(run) % 2 == 0 else None
     try:
@@ -91,14 +92,34 @@ def _is_signed_token(header: str, claims: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def _private_key(text: str, start: int, end: int) -> tuple[str | None, int]:
+    """The kind and end of a private key that starts with the given line; without one, the end of the joined lines.
+
+    A line is joined only after one as wide as the first. Where the key fills its
+    last line, the line after it is text, so the lines are tried without it too.
+    """
+    lines, ends = [text[start:end]], [end]
+    while len(lines[-1]) == len(lines[0]) and lines[-1][-1] != "=" and (m := _NEXT.match(text, ends[-1])) and len(m[1]) <= len(lines[0]):
+        lines.append(m[1])
+        ends.append(m.end())
+    for n in sorted({len(lines), max(1, len(lines) - 1), 1}, reverse=True):
+        data = _decoded("".join(lines[:n])) or b""
+        for kind, test in (("der_key", is_der_key), ("ssh_key", is_ssh_key)):
+            if test(data):
+                return kind, ends[n - 1]
+    return None, ends[-1]
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, bool]]:
     """Spans by start, then kind; the last field tells patterns (true) from decoded structures."""
     found = [("assign", *m.span(), True) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [("access", *m.span(), True) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), True) for m in _HEX.finditer(text)]
-    for m in _ENCODED.finditer(text):
-        data = _decoded(m[0]) or b""
-        found += [(kind, *m.span(), False) for kind, test in (("der_key", is_der_key), ("ssh_key", is_ssh_key)) if test(data)]
+    end = 0
+    while m := _LINE.search(text, end):
+        kind, end = _private_key(text, *m.span())
+        if kind:
+            found.append((kind, m.start(), end, False))
     found += [("signed_token", *m.span(), False) for m in _TOKEN.finditer(text) if _is_signed_token(m[1], m[2])]
     order = KINDS + STRUCTURED
     return sorted(found, key=lambda s: (s[1], order.index(s[0])))

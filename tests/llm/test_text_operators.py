@@ -184,6 +184,17 @@ def test_secrets():
     assert secrets.is_der_key(b"\x30\x1b" + number * 9) and not secrets.is_der_key(b"\x30\x1a" + number * 9)
 
 
+def test_private_keys_over_lines():
+    # a made-up key: the outline of nine numbers in DER, 116 characters without padding
+    import base64
+
+    key = base64.b64encode(b"\x30\x55\x02\x01\x00" + (b"\x02\x08" + b"\x01" * 8) * 7 + b"\x02\x0a" + b"\x01" * 10).decode()
+    wrapped = [key[:64], key[64:]]
+    for inside in (key, "\n".join(wrapped), "\r\n".join(wrapped), "\\n".join(wrapped), f"{key[:58]}\n{key[58:]}"):
+        for text in (f"{inside}\nHello there", f'{{"key": "-----BEGIN-----\\n{inside}\\n-----END-----\\n"}}'):
+            assert [text[a:b] for kind, a, b, _ in secrets.find_secrets(text) if kind == "der_key"] == [inside]
+
+
 def test_personal_data():
     # made-up people
     text = "Call +1 (017) 555-7713 or write jane.doe7@mail.example.com. Later 017 555-7713 rang, jane.doe7 wrote. Card 4111 1111 1111 1111, order 1234567."
@@ -193,6 +204,16 @@ def test_personal_data():
     assert len(pii.find_patterns("a" * 200_000 + "@" + "1" * 200_000)) == 0
 
 
+def test_field_counts_rare_numbers(spark):
+    # made-up people: more forms of addresses than numbers, each found twice
+    from itertools import islice, product
+
+    names = ["a".join("1" * n for n in sizes) for sizes in islice(product(range(1, 10), repeat=5), 10_001)]
+    texts = [" ".join(f"{n}@example.com" for n in names[k::50]) for k in range(50)] * 2 + ["Call +1 (017) 555-7713, order 1234567."]
+    field = pii.fit_field(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert field.shapes[pii._shape("7654321")].argmax() == 0
+
+
 def test_scans_of_odd_rows(odd_rows, no_rows):
     for scan in (secrets.scan_secrets, pii.scan_personal_data):
         assert scan(odd_rows).count() == len(ODD) and scan(no_rows).count() == 0
@@ -204,16 +225,6 @@ def test_text_probabilities(spark, odd_rows, no_rows):
     rows = [(k, " ".join(draw.choice(["the", "cat", "sat", "on", "mat"]) for _ in range(60))) for k in range(200)]
     rows += [(k, "".join(draw.choice("qxzjkvw ") for _ in range(200))) for k in range(1000, 1003)]
     scored = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id % 7 = 2 or doc_id >= 1000").collect()}
-def test_field_counts_rare_numbers(spark):
-    # made-up people: more forms of addresses than numbers, each found twice
-    from itertools import islice, product
-
-    names = ["a".join("1" * n for n in sizes) for sizes in islice(product(range(1, 10), repeat=5), 10_001)]
-    texts = [" ".join(f"{n}@example.com" for n in names[k::50]) for k in range(50)] * 2 + ["Call +1 (017) 555-7713, order 1234567."]
-    field = pii.fit_field(spark.createDataFrame([(t,) for t in texts], "text string"))
-    assert field.shapes[pii._shape("7654321")].argmax() == 0
-
-
     assert max(scored[k].bits_per_byte for k in range(2, 200, 7)) < 2 < 6 < min(scored[k].bits_per_byte for k in range(1000, 1003))
     odd = {r.doc_id: r for r in score_documents(odd_rows, "doc_id = 1").collect()}
     assert odd[2].n_tokens == odd[3].n_tokens == 1 and odd[2].score < 0 and score_documents(no_rows, "false").count() == 0

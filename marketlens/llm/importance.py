@@ -7,9 +7,9 @@ without replacement in proportion to their (sharpened) importance. k is how
 many documents reach the importance that all but a small share of the target
 texts reach.
 
-The n-grams are single words, runs of other characters with how often they
-occur, and how often a word follows itself. N-grams too rare among the labelled
-texts, or as common in both models as chance allows, carry no weight.
+The n-grams are single words, pairs of neighbouring words, runs of other
+characters with how often they occur, and how often a word follows itself. All of them count, each by how far
+its frequency among the target texts lies from what chance allows.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from .storage import stored
 from .text import LETTER_OR_DIGIT, NOT_SPACE, Words, mixed, text_slices
 
-_BUCKETS = 20  # bits
+_BUCKETS = 20  # bits, for pairs of words and for all others
+_SIZE = 2 << _BUCKETS
 _SIGNS = NOT_SPACE & ~LETTER_OR_DIGIT
 _SIGNS[ord("A"):ord("Z") + 1] = False
 
@@ -40,40 +41,47 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     owner = np.concatenate([signs.document, words.document[again]]).astype(np.uint64)
     pairs, times = np.unique(owner << np.uint64(40) | counted, return_counts=True)
     levels = mixed(((pairs & np.uint64((1 << 40) - 1)) << np.uint64(6)) + np.log2(np.maximum(times, 1)).astype(np.uint64) + np.uint64(1)) >> buckets
-    document = np.concatenate([words.document, (pairs >> np.uint64(40)).astype(np.int64)])
-    found = np.unique(document << _BUCKETS | np.concatenate([hashes >> buckets, levels]).astype(np.int64))
-    return found >> _BUCKETS, found & (1 << _BUCKETS) - 1
+    at, neighbours = words.windows(hashes, 2)
+    document = np.concatenate([words.document, (pairs >> np.uint64(40)).astype(np.int64), words.document[at]])
+    bucket = np.concatenate([hashes >> buckets, levels, (neighbours >> buckets) + np.uint64(1 << _BUCKETS)]).astype(np.int64)
+    found = np.unique(document * _SIZE + bucket)
+    return found // _SIZE, found % _SIZE
 
 
-def fit_importance(labelled: DataFrame, least_share: float = 0.002, deviations: float = 5.0) -> np.ndarray:
+def fit_importance(texts: DataFrame, deviations: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
     """The log ratio for each bucket of n-grams, from rows (text, target).
 
-    All labelled texts make up the raw model, those with a true ``target`` the
-    target model. Without target texts, or with nothing else, all ratios are 0.
+    All texts make up the raw model, those with a true ``target`` the target
+    model. A ratio has half its weight where it lies ``deviations`` standard
+    deviations from chance, less below and more above. The second result holds
+    the ratios for the target texts themselves, each as if it were no target
+    text. Without target texts all ratios are 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, (1 << _BUCKETS) + 1), dtype=np.int64)  # the last place counts texts
+        counts = np.zeros((2, _SIZE + 1), dtype=np.int64)  # the last place counts texts
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text", 1 << 19):
                 target = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)
                 document, bucket = _features(data, offsets)
-                counts[0, :-1] += np.bincount(bucket, minlength=1 << _BUCKETS)
-                counts[1, :-1] += np.bincount(bucket[target[document]], minlength=1 << _BUCKETS)
+                counts[0, :-1] += np.bincount(bucket, minlength=_SIZE)
+                counts[1, :-1] += np.bincount(bucket[target[document]], minlength=_SIZE)
                 counts[:, -1] += len(target), target.sum()
         some = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *(pa.array(c[some]) for c in counts)], names=["bucket", "raw", "target"])
 
-    rows = labelled.select("text", "target").mapInArrow(run, "bucket int, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
-    raw, target = (np.zeros((1 << _BUCKETS) + 1) for _ in range(2))
+    rows = texts.select("text", "target").mapInArrow(run, "bucket int, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
+    raw, target = np.zeros((2, _SIZE + 1))
     raw[rows["bucket"].to_numpy()], target[rows["bucket"].to_numpy()] = rows["raw"].to_numpy(), rows["target"].to_numpy()
-    share = target[-1] / max(1, raw[-1])
-    if not 0 < share < 1:
-        return np.zeros(1 << _BUCKETS)
-    raw, target, texts = raw[:-1], target[:-1], raw[-1]
-    unlike = np.abs(target - raw * share) >= deviations * np.sqrt(raw * share * (1 - share))
-    ratio = np.log((target + share) / (raw + 1) / share)
-    return np.where(unlike & (raw >= least_share * texts) & (raw > 0), ratio, 0.0)
+    if not target[-1]:
+        return np.zeros(_SIZE), np.zeros(_SIZE)
+    expected = np.maximum(0, raw[:-1] - 1) * target[-1] / raw[-1]  # every text is one of those counted
+
+    def ratios(found: np.ndarray) -> np.ndarray:
+        distance = (found - expected) ** 2 / (expected + 1)
+        return np.log((found + 1) / (expected + 1)) * distance / (distance + deviations ** 2)
+
+    return ratios(target[:-1]), ratios(np.maximum(0, target[:-1] - 1))
 
 
 def with_importance(documents: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
@@ -116,19 +124,22 @@ def select_documents(documents: DataFrame, labels: DataFrame, target: str, most_
     """The documents that importance resampling keeps, with their ``importance``.
 
     ``target`` is an SQL condition on ``labels``; labels for which it is null do
-    not count. The models are fitted on about ``most_labelled`` labelled documents
-    at most, chosen by a hash of the key. ``lost`` is the share of target texts
+    not count. The raw model counts all documents, the target model about ``most_labelled``
+    labelled ones at most, chosen by a hash of the key. ``lost`` is the share of target texts
     that may fall below the bar, and ``noise`` scales the Gumbel noise. Rows with
     the same key and text share their fate, as do ties at the k-th place. Null
     and empty texts have importance 0. Without labels, or with no labels on one
     side, every document is kept.
     """
     marked = labels.select(F.col(key).alias("_key"), F.expr(target).alias("target")).where("target is not null and _key is not null").dropDuplicates(["_key"])
-    share = min(1.0, most_labelled / max(1, marked.count()))
+    sides = {r.target: r["count"] for r in marked.groupBy("target").count().collect()}
+    if len(sides) < 2:
+        return with_importance(documents, np.zeros(_SIZE), text)
+    share = min(1.0, most_labelled / sum(sides.values()))
     some = F.broadcast(marked.where(F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) < share * (1 << 20)))
-    labelled = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(some, "_key").select("text", "target")
-    ratios = fit_importance(labelled)
-    bar = with_importance(labelled, ratios).where("target").agg(F.percentile_approx("importance", lost, 10_000)).first()[0]
+    texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(some, "_key", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    ratios, own = fit_importance(texts)
+    bar = with_importance(texts.where("target"), own).agg(F.percentile_approx("importance", lost, 10_000)).first()[0]
     scored = with_importance(documents, ratios, text)
     if bar is None or not ratios.any():
         return scored

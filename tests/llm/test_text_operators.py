@@ -230,6 +230,15 @@ def test_text_probabilities(spark, odd_rows, no_rows):
     assert odd[2].n_tokens == odd[3].n_tokens == 1 and odd[2].score < 0 and score_documents(no_rows, "false").count() == 0
 
 
+def test_importance_tells_word_order(spark):
+    draw = random.Random(7)
+    pairs = ["red fox", "old dog", "wet cat", "big cow", "shy owl", "sad ape"]
+    rows = [(k, " ".join(p if k % 5 else " ".join(p.split()[::-1]) for p in draw.sample(pairs, 6))) for k in range(600)]
+    labels = spark.createDataFrame([(k, int(k % 5 > 0)) for k in range(300)], "doc_id long, fine int")
+    kept = {r.doc_id for r in select_documents(spark.createDataFrame(rows, "doc_id long, text string"), labels, "fine = 1").collect()}
+    assert len(kept) > 460 and not [k for k in kept if k % 5 == 0]
+
+
 def test_importance(spark, odd_rows, no_rows):
     draw = random.Random(6)
     rows = [(k, " ".join(draw.choice(["good", "plain", "words", "here"]) + draw.choice("abcde") for _ in range(30)) + (" rubbish" if k % 5 == 0 else "")) for k in range(600)]

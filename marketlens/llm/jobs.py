@@ -15,6 +15,7 @@ from . import pii, secrets
 from .bpe import encode_documents, token_digests
 from .decontamination import find_benchmark_passages, passage_report
 from .importance import select_documents
+from .jaccard import jaccard_groups
 from .mixing import score_documents
 from .simhash import near_duplicates
 from .spans import span_report
@@ -82,3 +83,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """The documents kept for their likeness to those labelled good and not toxic, with their importance."""
     return select_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality = 1 and toxic = 0").select("doc_id", "importance")
+
+
+def shingle_set_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by three-word shingle sets that have nine tenths of their union in common."""
+    return jaccard_groups(_table(spark, folder, "documents"), shingle=3, percent=90)

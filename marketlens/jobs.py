@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import rules
-from .operators import analytics, dimensions, facts, history, marts, quality, sampling, staging
+from .operators import alerts, analytics, attribution, dimensions, facts, history, marts, quality, sampling, staging, visits
 from .plans import incremental, refresh, storage
 from .schemas import FEEDS, feed_by_table
 from .session import new_work_dir
 from .sources import csv
-from .sources.tables import read_feed
+from .sources.tables import read_feed, read_table, table_path
 
 RUN_TS = dt.datetime(2026, 3, 1, 0, 0, 0)
 AS_OF = dt.date(2026, 3, 1)
@@ -259,6 +259,28 @@ def notification_conversion(spark, root):
     return analytics.notification_conversion(s("stg_notifications"), s("stg_purchases"))
 
 
+def member_visits(spark, root):
+    """Each member's visits: searches, impressions, clicks and purchases with no pause of over 30 minutes."""
+    s = _stager(spark, root)
+    return visits.member_visits(s("stg_search_events"), s("stg_impressions"), s("stg_clicks"), s("stg_purchases"))
+
+
+def search_query_performance(spark, root):
+    """Searches, impressions, clicks, purchases and revenue per normalised query."""
+    s = _stager(spark, root)
+    return attribution.search_query_performance(s("stg_search_events"), s("stg_impressions"), s("stg_clicks"), s("stg_purchases"))
+
+
+def purchases_by_member_status(spark, root):
+    """Each purchase with the buyer's and seller's status and account type on its day."""
+    return history.purchases_by_member_status(staged(spark, root, "stg_purchases"), members_snapshot_scd2(spark, root))
+
+
+def daily_metric_alerts(spark, root):
+    """Daily figures that stand out from the same weekday of the eight weeks before."""
+    return alerts.daily_metric_alerts(mart_daily_metrics(spark, root))
+
+
 # Data quality ------------------------------------------------------------------
 
 def latest_drop(spark, root):
@@ -494,3 +516,18 @@ def purchase_click_latency(spark, root):
     """Each purchase with the buyer's latest earlier click on the same listing key."""
     s = _stager(spark, root)
     return analytics.purchase_click_latency(s("stg_purchases"), s("stg_clicks"))
+
+
+def bus_file_reconciliation(spark, root):
+    """Events that the message bus and the monthly files don't both hold in the same versions."""
+    from .streaming import bus
+    files = bus.file_events(*[read_feed(spark, root, n) for n in ("impressions", "clicks", "purchases")])
+    return bus.bus_file_reconciliation(bus.bus_events(read_table(spark, root, "bus_messages")), files)
+
+
+def live_bus_kpis(spark, root):
+    """Hourly figures kept current from the message bus, repeated deliveries counted once and late events apart."""
+    from .streaming import bus
+    out = new_work_dir(spark, "bus-kpis")
+    bus.keep_bus_kpis(bus.message_stream(spark, table_path(root, "bus_messages")), out).awaitTermination()
+    return bus.live_bus_kpis(spark, out)

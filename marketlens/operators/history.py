@@ -1,4 +1,4 @@
-"""Type-2 history of member attributes across monthly drops."""
+"""Type-2 history of member attributes across monthly drops, and purchases seen with it."""
 
 from __future__ import annotations
 
@@ -36,3 +36,21 @@ def members_snapshot_scd2(staged_members: DataFrame) -> DataFrame:
         *[c(f"row.{x}").alias(x) for x in TRACKED],
         c("drop_month").alias("valid_from"), "valid_to",
         c("valid_to").isNull().alias("is_current"))
+
+
+def purchases_by_member_status(purchases: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each staged purchase with the status and account type its buyer and seller had that day.
+
+    A member's version counts from its ``valid_from`` day up to the day before its
+    ``valid_to``. Versions of a member don't overlap, so every purchase row appears
+    once. Both are null for a purchase without date or member, for an unknown
+    member and before a member's first version.
+    """
+    out = purchases.select("purchase_key", "purchase_date", "purchase_amount", "buyer_id", "seller_id")
+    for side in ("buyer", "seller"):
+        v = versions.select(F.col("user_id").alias(f"_{side}"), F.col("status").alias(f"{side}_status"), F.col("account_type").alias(f"{side}_account_type"),
+                            F.col("valid_from").alias("_from"), F.col("valid_to").alias("_to"))
+        valid = (F.col("_from") <= F.col("purchase_date")) & (F.col("_to").isNull() | (F.col("purchase_date") < F.col("_to")))
+        out = out.join(v, (F.col(f"{side}_id") == F.col(f"_{side}")) & valid, "left").drop("_from", "_to", f"_{side}")
+    return out.select("purchase_key", "purchase_date", "purchase_amount", "buyer_id", "buyer_status", "buyer_account_type",
+                      "seller_id", "seller_status", "seller_account_type")

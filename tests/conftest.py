@@ -14,7 +14,7 @@ import pytest
 from marketlens.session import build_session
 
 RAW_TABLES = ["members", "listings", "search_events", "impressions", "listing_clicks",
-              "purchases", "notifications", "lifecycle_events"]
+              "purchases", "notifications", "lifecycle_events", "bus_messages"]
 
 
 def data_root() -> str:

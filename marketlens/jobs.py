@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import rules
-from .operators import alerts, analytics, attribution, dimensions, facts, history, marts, quality, sampling, staging, visits
-from .plans import incremental, refresh, storage
+from .operators import alerts, analytics, attribution, buyers, dimensions, drift, facts, history, marts, quality, sampling, staging, visits
+from .plans import environments, incremental, refresh, storage
 from .schemas import FEEDS, feed_by_table
 from .session import new_work_dir
 from .sources import csv
@@ -309,6 +309,15 @@ def check_accepted_values(spark, root):
     return quality.check_accepted_values(_raw_tables(spark, root), rules.RAW_ACCEPTED)
 
 
+MEASURED = [("listings", "price"), ("impressions", "position"), ("listing_clicks", "position"),
+            ("purchases", "purchase_amount"), ("purchases", "platform_fee")]
+
+
+def drop_drift_report(spark, root):
+    """Row counts, null shares and value shifts of every column in each drop, against the drop before."""
+    return drift.drop_drift_report(_raw_tables(spark, root), [(t, c) for t, c, _ in rules.RAW_ACCEPTED], MEASURED)
+
+
 def check_relationships(spark, root):
     """Sellers of the seller mart missing from the user dimension."""
     child = mart_seller_performance(spark, root)
@@ -518,6 +527,17 @@ def purchase_click_latency(spark, root):
     return analytics.purchase_click_latency(s("stg_purchases"), s("stg_clicks"))
 
 
+def next_month_buyers(spark, root):
+    """Every member's chance of buying in the month before the reporting date, learned from earlier months."""
+    cutoff = (AS_OF.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    return buyers.next_month_buyers(*[read_feed(spark, root, n) for n in ("users", "search_events", "clicks", "purchases")], cutoff)
+
+
+def dev_environment_copy(spark, root):
+    """A tenth of the members copied with all they did and all it refers to; rows per table, in all and kept."""
+    return environments.copy_environment(spark, root, new_work_dir(spark, "environment"), lambda ids: ids % 10 == 0)
+
+
 def bus_file_reconciliation(spark, root):
     """Events that the message bus and the monthly files don't both hold in the same versions."""
     from .streaming import bus

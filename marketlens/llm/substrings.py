@@ -46,8 +46,9 @@ def _blocks(words: Words, window: int, group: int) -> tuple[np.ndarray, np.ndarr
     at, values = words.windows(hashes, group)
     groups[at] = values
     # of equal groups the last one counts, wherever the run lies
-    ranks = groups & ~_PLACE | _PLACE - np.arange(len(hashes), dtype=np.uint64)
-    anchors = (_PLACE - (_least_ahead(ranks, window - group + 1)[starts] & _PLACE)).astype(np.int64)
+    ranks = groups & ~_PLACE | _PLACE - (np.arange(len(hashes), dtype=np.uint64) & _PLACE)
+    places = (_PLACE - (_least_ahead(ranks, window - group + 1)[starts] & _PLACE)).astype(np.int64)
+    anchors = starts + (places - starts & np.int64(_PLACE))  # places start again in very long texts
     first = np.flatnonzero(np.concatenate([[True], (np.diff(anchors) != 0) | (np.diff(starts) != 1)]))
     sizes = np.diff(np.append(first, len(starts)))
     return starts[first], sizes, groups[anchors[first]], words.ranges(hashes, starts[first], starts[first] + sizes + window - 1)
@@ -100,8 +101,9 @@ def repeated_passages(documents: DataFrame, window: int = 50, group: int = 10, k
     each other. Runs are compared by 128 bits of hashes. Other columns pass
     through; an input column named ``repeats`` is replaced.
     """
-    documents = documents.drop("repeats").withColumns({"_id": F.col(key).cast("long"), "_row": F.xxhash64(text)})
-    texts = documents.select(F.col("_id").alias("id"), F.col("_row").alias("row"), F.col(text).alias("text"))
+    documents = documents.drop("repeats").select(
+        F.struct("*").alias("document"), F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
+    texts = documents.select("id", "row", "text")
     blocks = stored(_index(texts, window, group), "blocks")
     distinct = blocks.groupBy("anchor", "content").agg(F.min("id").alias("least"))
     known = blocks.join(distinct, ["anchor", "content"])
@@ -114,8 +116,7 @@ def repeated_passages(documents: DataFrame, window: int = 50, group: int = 10, k
     first = runs.groupBy("hash").agg(F.min("id").alias("least"))
     parts = runs.join(first, "hash").where("least < id").select("id", "row", "start", (F.col("start") + window).alias("end"))
     repeats = whole.union(parts).groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
-    return (documents.join(repeats, (F.col("_id") == F.col("id")) & (F.col("_row") == F.col("row")), "left")
-            .drop("_id", "_row", "id", "row"))
+    return documents.join(repeats, ["id", "row"], "left").select("document.*", "repeats")
 
 
 def kept_words_report(found: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -19,7 +19,7 @@ from marketlens.llm.importance import kth_largest, select_documents
 from marketlens.llm.mixing import score_documents
 from marketlens.llm.simhash import fingerprint, fingerprint_links, near_duplicates, segment_keys
 from marketlens.llm.substrings import kept_words_report, repeated_passages
-from marketlens.llm.text import text_slices
+from marketlens.llm.text import NOT_SPACE, Words, text_slices
 from marketlens.llm.tokenfiles import compress, expand, read_token_files, rule_widths, write_token_files
 from marketlens.llm.topk import top_inner_products
 
@@ -171,6 +171,24 @@ def test_repeated_passages(spark, odd_rows):
         (0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (5, 6), (5, 6), (6, 0), (7, 0)]
 
 
+def test_repeated_passages_keep_other_columns(spark):
+    rows = [(k, "a b c d e f g h", k * 10, "kept", None) for k in range(3)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, id long, row string, _id string"), 4, 2)
+    assert found.columns == ["doc_id", "text", "id", "row", "_id", "repeats"]
+    assert sorted((r.doc_id, r.id, r["row"], r.repeats is None) for r in found.collect()) == [(0, 0, "kept", True), (1, 10, "kept", False), (2, 20, "kept", False)]
+    assert repeated_passages(found.where("false"), 4, 2).count() == 0
+
+
+def test_blocks_of_texts_longer_than_places_count(monkeypatch):
+    from marketlens.llm import substrings
+
+    data = " ".join(str(k * k) for k in range(1000)).encode()
+    words = Words(np.frombuffer(data, dtype=np.uint8), np.array([0, len(data)]), NOT_SPACE)
+    expected = substrings._blocks(words, 50, 10)
+    monkeypatch.setattr(substrings, "_PLACE", np.uint64((1 << 7) - 1))
+    assert all((a == b).all() for a, b in zip(expected, substrings._blocks(words, 50, 10)))
+
+
 def test_secrets():
     # made-up credentials: a private key's outline in DER, and a token signed with nothing
     import base64

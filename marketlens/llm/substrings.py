@@ -105,16 +105,17 @@ def repeated_passages(documents: DataFrame, window: int = 50, group: int = 10, k
         F.struct("*").alias("document"), F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("row"), F.col(text).alias("text"))
     texts = documents.select("id", "row", "text")
     blocks = stored(_index(texts, window, group), "blocks")
-    distinct = blocks.groupBy("anchor", "content").agg(F.min("id").alias("least"))
-    known = blocks.join(distinct, ["anchor", "content"])
+    # the small sides of the joins are stored, so that Spark can broadcast them or split a common passage over tasks
+    anchors = stored(blocks.groupBy("anchor").agg((F.min("content") < F.max("content")).alias("mixed"), (F.min("id") < F.max("id")).alias("several"))
+                     .where("mixed or several").select("anchor", "mixed"), "anchors")
+    shared = stored(blocks.join(anchors, "anchor"), "shared")
+    known = shared.join(stored(shared.groupBy("anchor", "content").agg(F.min("id").alias("least")), "contents"), ["anchor", "content"])
     whole = known.where("least < id").select("id", "row", "start", (F.col("start") + F.col("size") + window - 1).alias("end"))
     # anchors whose blocks differ: a factor may end inside the first copy of each
-    mixed = distinct.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    edges = (known.where("least = id").join(mixed, "anchor")
-             .groupBy("id", "row").agg(F.collect_list(F.struct("start", "size")).alias("wanted")))
+    edges = known.where("least = id and mixed").groupBy("id", "row").agg(F.collect_list(F.struct("start", "size")).alias("wanted"))
     runs = stored(_runs(texts.join(edges, ["id", "row"]), window), "runs")
-    first = runs.groupBy("hash").agg(F.min("id").alias("least"))
-    parts = runs.join(first, "hash").where("least < id").select("id", "row", "start", (F.col("start") + window).alias("end"))
+    first = runs.groupBy("hash").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").select("hash", "least")
+    parts = runs.join(stored(first, "first"), "hash").where("least < id").select("id", "row", "start", (F.col("start") + window).alias("end"))
     repeats = whole.union(parts).groupBy("id", "row").agg(F.collect_set(F.struct("start", "end")).alias("repeats"))
     return documents.join(repeats, ["id", "row"], "left").select("document.*", "repeats")
 

@@ -19,10 +19,15 @@ from marketlens.llm.simhash import near_duplicates
 from marketlens.llm.storage import stored
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """Numbers all columns but id and text, so that none has the name of an operator's result."""
+    return docs.toDF(*(c if c in ("doc_id", "text") else f"_column{k}" for k, c in enumerate(docs.columns)))
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents unlike those labelled good and not toxic."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return select_documents(docs, labels, "quality = 1 and toxic = 0").select(docs.columns)
+    labels, rows = spark.read.parquet(f"{folder}/labels.parquet"), _set_apart(docs)
+    return select_documents(rows, labels, "quality = 1 and toxic = 0").select(rows.columns).toDF(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,8 +46,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a window of a benchmark item."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    rows = _set_apart(docs)
+    found = find_benchmark_passages(rows, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where(F.size("hits") == 0).select(rows.columns).toDF(*docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

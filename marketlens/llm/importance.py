@@ -3,13 +3,14 @@
 Two generative models over hashed n-grams, one of target texts and one of raw
 texts, give each document an importance: the log ratio of its probabilities. The
 documents kept are the top k by importance plus Gumbel noise, which draws them
-without replacement in proportion to their (sharpened) importance. k is how
-many documents reach the importance that all but a small share of the target
-texts reach.
+without replacement with chances in proportion to that ratio. k is how many
+documents reach the importance that all but a small share of the target texts
+reach.
 
 The n-grams are single words, pairs of neighbouring words, runs of other
-characters with how often they occur, and how often a word follows itself. All of them count, each by how far
-its frequency among the target texts lies from what chance allows.
+characters with how often they occur, and how often a word follows itself. All
+of them count, each by how surely the labelled texts show that it tells target
+texts from rejected ones.
 """
 
 from __future__ import annotations
@@ -48,38 +49,45 @@ def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return found // _SIZE, found % _SIZE
 
 
-def fit_importance(texts: DataFrame, deviations: float = 5.0) -> tuple[np.ndarray, np.ndarray]:
+def fit_importance(texts: DataFrame, deviations: float = 4.0) -> tuple[np.ndarray, np.ndarray]:
     """The log ratio for each bucket of n-grams, from rows (text, target).
 
     All texts make up the raw model, those with a true ``target`` the target
-    model. A ratio has half its weight where it lies ``deviations`` standard
-    deviations from chance, less below and more above. The second result holds
-    the ratios for the target texts themselves, each as if it were no target
-    text. Without target texts all ratios are 0.
+    model; a false one marks a rejected text, null an unlabelled one. A ratio has
+    half its weight where the labels part by ``deviations`` standard deviations
+    (of a likelihood-ratio test), almost none well below and all of it well above.
+    The second result holds the ratios for the target texts themselves, each as if
+    it were no target text. Without target or rejected texts all ratios are 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, _SIZE + 1), dtype=np.int64)  # the last place counts texts
+        counts = np.zeros((3, _SIZE + 1), dtype=np.int64)  # the last place counts texts
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text", 1 << 19):
-                target = rows.column(1).to_numpy(zero_copy_only=False).astype(bool)
+                side = rows.column(1).to_numpy()
                 document, bucket = _features(data, offsets)
-                counts[0, :-1] += np.bincount(bucket, minlength=_SIZE)
-                counts[1, :-1] += np.bincount(bucket[target[document]], minlength=_SIZE)
-                counts[:, -1] += len(target), target.sum()
+                for count, members in zip(counts, (side >= 0, side == 2, side == 1)):
+                    np.add.at(count, bucket[members[document]], 1)
+                    count[-1] += members.sum()
         some = np.flatnonzero(counts[0])
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *(pa.array(c[some]) for c in counts)], names=["bucket", "raw", "target"])
-
-    rows = texts.select("text", "target").mapInArrow(run, "bucket int, raw long, target long").groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toArrow()
-    raw, target = np.zeros((2, _SIZE + 1))
-    raw[rows["bucket"].to_numpy()], target[rows["bucket"].to_numpy()] = rows["raw"].to_numpy(), rows["target"].to_numpy()
-    if not target[-1]:
+        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), *(pa.array(c[some]) for c in counts)], names=["bucket", "raw", "target", "rejected"])
+
+    side = F.when(F.col("target"), 2).when(~F.col("target"), 1).otherwise(0).alias("side")
+    rows = (texts.select("text", side).mapInArrow(run, "bucket int, raw long, target long, rejected long")
+            .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in ("raw", "target", "rejected"))).toArrow())
+    raw, target, rejected = counts = np.zeros((3, _SIZE + 1))
+    for count, name in zip(counts, ("raw", "target", "rejected")):
+        count[rows["bucket"].to_numpy()] = rows[name].to_numpy()
+    if not target[-1] or not rejected[-1]:
         return np.zeros(_SIZE), np.zeros(_SIZE)
     expected = np.maximum(0, raw[:-1] - 1) * target[-1] / raw[-1]  # every text is one of those counted
+    share = target[-1] / (target[-1] + rejected[-1])
 
     def ratios(found: np.ndarray) -> np.ndarray:
-        distance = (found - expected) ** 2 / (expected + 1)
-        return np.log((found + 1) / (expected + 1)) * distance / (distance + deviations ** 2)
+        labelled = found + rejected[:-1]
+        surprise = 2 * sum(n * np.log(np.maximum(n, 1) / np.maximum(labelled * part, 1e-9)) for n, part in ((found, share), (rejected[:-1], 1 - share)))
+        surprise = np.maximum(0, surprise) ** 3
+        return np.log((found + 1) / (expected + 1)) * surprise / (surprise + deviations ** 6)
 
     return ratios(target[:-1]), ratios(np.maximum(0, target[:-1] - 1))
 
@@ -119,17 +127,34 @@ def kth_largest(values: DataFrame, k: int, few: int = 10_000) -> float:
             return sorted((r[0] for r in values.where(column.between(low, high)).collect()), reverse=True)[k - 1]
 
 
-def select_documents(documents: DataFrame, labels: DataFrame, target: str, most_labelled: int = 200_000, lost: float = 0.01, noise: float = 0.05,
+def draw_by_importance(scored: DataFrame, k: int, noise: float = 1.0, seed: int = 42, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The k rows with the highest ``importance`` plus Gumbel noise.
+
+    With a noise of 1 this draws rows one after the other without replacement,
+    each with a chance in proportion to exp(importance); less noise sharpens the
+    chances. The noise comes from a hash of seed, key and text, so rows equal in
+    both share their fate, as do ties at the k-th place.
+    """
+    if k <= 0:
+        return scored.where("false")
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    drawn = F.col("importance") - noise * F.log(-F.log(uniform))
+    return scored.where(drawn >= kth_largest(stored(scored.select(drawn.alias("drawn")), "importance"), k))
+
+
+def select_documents(documents: DataFrame, labels: DataFrame, target: str, most_labelled: int = 200_000, lost: float = 0.01, noise: float = 0.3,
                      seed: int = 42, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that importance resampling keeps, with their ``importance``.
 
     ``target`` is an SQL condition on ``labels``; labels for which it is null do
     not count. The raw model counts all documents, the target model about ``most_labelled``
     labelled ones at most, chosen by a hash of the key. ``lost`` is the share of target texts
-    that may fall below the bar, and ``noise`` scales the Gumbel noise. Rows with
-    the same key and text share their fate, as do ties at the k-th place. Null
-    and empty texts have importance 0. Without labels, or with no labels on one
-    side, every document is kept.
+    that may fall below the bar that sets how many documents are kept, and ``noise``
+    scales the Gumbel noise of the draw: 1 draws in proportion to the ratio of the models,
+    less loses fewer target-like documents to chance. Rows with the same key and text share their
+    fate, as do ties at the k-th place. Null and empty texts have importance 0. An
+    input column named ``importance`` is replaced. Without labels, or with no labels
+    on one side, every document is kept.
     """
     marked = labels.select(F.col(key).alias("_key"), F.expr(target).alias("target")).where("target is not null and _key is not null").dropDuplicates(["_key"])
     sides = {r.target: r["count"] for r in marked.groupBy("target").count().collect()}
@@ -137,14 +162,10 @@ def select_documents(documents: DataFrame, labels: DataFrame, target: str, most_
         return with_importance(documents, np.zeros(_SIZE), text)
     share = min(1.0, most_labelled / sum(sides.values()))
     some = F.broadcast(marked.where(F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) < share * (1 << 20)))
-    texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(some, "_key", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
+    texts = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(some, "_key", "left").select("text", "target")
     ratios, own = fit_importance(texts)
     bar = with_importance(texts.where("target"), own).agg(F.percentile_approx("importance", lost, 10_000)).first()[0]
     scored = with_importance(documents, ratios, text)
     if bar is None or not ratios.any():
         return scored
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    drawn = F.col("importance") - noise * F.log(-F.log(uniform))
-    keys = stored(scored.select(drawn.alias("drawn"), "importance"), "importance")
-    k = keys.where(F.col("importance") >= bar).count()
-    return scored.where(drawn >= kth_largest(keys.select("drawn"), k)) if k else scored.where("false")
+    return draw_by_importance(scored, scored.where(F.col("importance") >= bar).count(), noise, seed, key, text)

@@ -81,8 +81,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents kept for their likeness to those labelled good and not toxic, with their importance."""
-    return select_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality = 1 and toxic = 0").select("doc_id", "importance")
+    """The documents drawn for their likeness to those labelled good and not toxic, with their importance."""
+    return select_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "quality = 1 and toxic = 0", noise=1.0).select("doc_id", "importance")
 
 
 def shingle_set_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 
@@ -15,7 +16,7 @@ from marketlens.llm import pii, secrets
 from marketlens.llm.bpe import ReusingEncoder, decode_documents, encode_documents, token_digests
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontamination import find_benchmark_passages, passage_report
-from marketlens.llm.importance import kth_largest, select_documents
+from marketlens.llm.importance import draw_by_importance, kth_largest, select_documents
 from marketlens.llm.mixing import score_documents
 from marketlens.llm.simhash import fingerprint, fingerprint_links, near_duplicates, segment_keys
 from marketlens.llm.substrings import kept_words_report, repeated_passages
@@ -267,3 +268,18 @@ def test_importance(spark, odd_rows, no_rows):
     values = [draw.random() for _ in range(500)] + [0.5] * 50
     frame = spark.createDataFrame([(v,) for v in values], "v double")
     assert all(kth_largest(frame, k, few=5) == sorted(values, reverse=True)[k - 1] for k in (1, 260, 550))
+
+
+def test_draw_follows_importance(spark):
+    # two kinds of rows, one e times as likely as the other: n (1 - exp(-t)) + n (1 - exp(-t / e)) = k
+    n, k = 20_000, 15_000
+    rows = spark.range(2 * n).selectExpr("id as doc_id", "'' as text", "cast(-(id % 2) as double) as importance")
+    low, high = 0.0, 20.0
+    for _ in range(60):
+        t = (low + high) / 2
+        low, high = (t, high) if 2 - math.exp(-t) - math.exp(-t / math.e) < k / n else (low, t)
+    draws = [draw_by_importance(rows, k, seed=seed) for seed in (1, 2)]
+    for drawn in draws:
+        counts = {r.importance: r["count"] for r in drawn.groupBy("importance").count().collect()}
+        assert sum(counts.values()) == k and abs(counts[0.0] / n - (1 - math.exp(-t))) < 0.015
+    assert draws[0].join(draws[1], "doc_id", "left_anti").count() > 1000 and draw_by_importance(rows, 0).count() == 0

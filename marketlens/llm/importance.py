@@ -127,19 +127,21 @@ def kth_largest(values: DataFrame, k: int, few: int = 10_000) -> float:
             return sorted((r[0] for r in values.where(column.between(low, high)).collect()), reverse=True)[k - 1]
 
 
-def draw_by_importance(scored: DataFrame, k: int, noise: float = 1.0, seed: int = 42, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The k rows with the highest ``importance`` plus Gumbel noise.
+def draw_by_importance(scored: DataFrame, k: int | None = None, bar: float = 0.0, noise: float = 1.0, seed: int = 42, key: str = "doc_id",
+                       text: str = "text") -> DataFrame:
+    """The k rows with the highest ``importance`` plus Gumbel noise; by default k is the number of rows that reach ``bar``.
 
     With a noise of 1 this draws rows one after the other without replacement,
     each with a chance in proportion to exp(importance); less noise sharpens the
     chances. The noise comes from a hash of seed, key and text, so rows equal in
     both share their fate, as do ties at the k-th place.
     """
-    if k <= 0:
-        return scored.where("false")
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     drawn = F.col("importance") - noise * F.log(-F.log(uniform))
-    return scored.where(drawn >= kth_largest(stored(scored.select(drawn.alias("drawn")), "importance"), k))
+    values = stored(scored.select(drawn.alias("drawn"), "importance"), "importance")
+    if k is None:
+        k = values.where(F.col("importance") >= bar).count()
+    return scored.where(drawn >= kth_largest(values.select("drawn"), k)) if k > 0 else scored.where("false")
 
 
 def select_documents(documents: DataFrame, labels: DataFrame, target: str, most_labelled: int = 200_000, lost: float = 0.01, noise: float = 0.3,
@@ -168,4 +170,4 @@ def select_documents(documents: DataFrame, labels: DataFrame, target: str, most_
     scored = with_importance(documents, ratios, text)
     if bar is None or not ratios.any():
         return scored
-    return draw_by_importance(scored, scored.where(F.col("importance") >= bar).count(), noise, seed, key, text)
+    return draw_by_importance(scored, None, bar, noise, seed, key, text)

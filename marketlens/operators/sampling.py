@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 # 2^52: uniform draws use 13 hex digits (52 bits) of an MD5.
 _SPAN = float(2 ** 52)
@@ -19,6 +20,17 @@ def row_text(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """Two 64-bit hashes of all of a row's values. Nulls count by their column; nested values count by their JSON text."""
+    formats = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    values = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        values += [value.isNull(), F.to_json(value, formats) if nested else value]
+    return F.struct(*[F.xxhash64(F.lit(k), *values).alias(f"h{k}") for k in (1, 2)])
+
+
 def uniform(seed, *parts: Column) -> Column:
     """A draw in (0, 1) from the MD5 of the seed and the given values.
 
@@ -93,8 +105,16 @@ def sample_weighted(df: DataFrame, n: int, weight: Column, seed: int) -> DataFra
     row gets the key -ln(u) / w and the n smallest keys win. Rows with a
     null or non-positive weight are never drawn. Equal rows are drawn
     independently of each other.
+
+    Only a digest and the weight of each row are shuffled and ranked. The
+    drawn rows are then fetched by their digests.
     """
-    return _top_by_score(scored_rows(df, weight, seed), n).select(*df.columns)
+    digest = row_digest(df)
+    drawn = _top_by_score(scored_rows(df.select(digest.alias("_row"), weight.cast("double").alias("_weight")), F.col("_weight"), seed), n)
+    times = drawn.groupBy("_row").agg(F.count(F.lit(1)).alias("_times"))
+    found = (df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_values"), digest.alias("_row")).join(times, "_row")
+               .groupBy("_row").agg(F.first("_values").alias("_values"), F.first("_times").alias("_times")))
+    return found.select("_values", F.explode(F.sequence(F.lit(1).cast("long"), "_times"))).select("_values.*")
 
 
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:

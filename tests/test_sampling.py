@@ -113,3 +113,12 @@ def test_dense_numbers_across_partitions(spark):
     assert [n for n, _, _ in rows] == list(range(1, 5001))
     assert [v for _, v, _ in rows] == list(range(5000))
     assert all(start == v * (v - 1) // 2 for _, v, start in rows)
+
+
+def test_samples_tell_rows_apart_that_differ_little(spark):
+    # made-up rows: microseconds, nulls in other columns, and copies
+    rows = spark.sql("""select * from values (timestamp'2025-01-01 00:00:00.000001', null, 'a'), (timestamp'2025-01-01 00:00:00.000002', null, 'a'),
+                        (null, 'a', null), (null, null, 'a'), (null, null, 'a') as t(at, `first name`, last)""")
+    assert sampling.sample_exact(rows, 5, 1).exceptAll(rows).count() == 0 and sampling.sample_exact(rows, 5, 1).count() == 5
+    some = sampling.sample_exact(rows, 4, 1)
+    assert some.count() == 4 and some.exceptAll(rows).count() == 0

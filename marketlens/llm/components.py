@@ -14,7 +14,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Alternates two steps until the links stop changing: every node passes its
     smallest neighbour to its larger neighbours, then to its smaller ones. Each
     step is an aggregate and a join on the node, so a node with many links is
-    summed before the shuffle and its join can be split. The number of rounds
+    summed before the shuffle and its join, always a merge, can be split: nothing
+    that grows with the graph passes through the driver. The number of rounds
     grows with the logarithm of the longest path. Each round's links are written
     to the shared checkpoint folder.
 
@@ -26,9 +27,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
+        small = large.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least)
         links = stored(small.where("a > b").distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == seen:

@@ -105,6 +105,9 @@ def fingerprint_links(distinct: DataFrame, bits: int = MAX_BITS, crowd: int = 32
     ``crowd`` share it. Those are linked through the fingerprints one bit away:
     two lie within two bits exactly if they have such a neighbour in common, and
     at most 65 have the same one. With a smaller ``bits`` all are compared.
+
+    All tables here grow with the documents, so their joins are merges: keys pack
+    so well that Spark would take millions of them for small enough to broadcast.
     """
     if not 0 <= bits <= MAX_BITS:
         raise ValueError(f"bits must be from 0 to {MAX_BITS}")
@@ -118,13 +121,13 @@ def fingerprint_links(distinct: DataFrame, bits: int = MAX_BITS, crowd: int = 32
 
     keyed = distinct.select("fp").mapInArrow(run, "key long, fp long")
     sizes = keyed.groupBy("key").count()
-    few = keyed.join(sizes.where(F.col("count").between(2, crowd if bits == MAX_BITS else 1 << 62)).select("key"), "key")
+    few = keyed.join(sizes.where(F.col("count").between(2, crowd if bits == MAX_BITS else 1 << 62)).select("key").hint("merge"), "key")
     other = few.withColumnRenamed("fp", "other")
-    links = few.join(other, "key").where((F.col("fp") < F.col("other")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= bits))
+    links = few.join(other.hint("merge"), "key").where((F.col("fp") < F.col("other")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= bits))
     links = links.select(F.col("fp").alias("a"), F.col("other").alias("b"))
     if bits < MAX_BITS:
         return links
-    many = keyed.join(sizes.where(F.col("count") > crowd).select("key"), "key").select("fp").distinct()
+    many = keyed.join(sizes.where(F.col("count") > crowd).select("key").hint("merge"), "key").select("fp").distinct()
     near = F.explode(F.expr("concat(array(fp), transform(sequence(0, 63), k -> fp ^ shiftleft(1L, k)))"))
     groups = many.select("fp", near.alias("near")).groupBy("near").agg(F.collect_list("fp").alias("fps")).where(F.size("fps") > 1)
     return links.union(groups.select(F.explode("fps").alias("a"), F.array_min("fps").alias("b")).where("a != b"))
@@ -141,7 +144,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, bits: int = MAX_BITS
     all_fps = stored(fingerprints(documents, shingle, key, text), "fingerprints")
     distinct = all_fps.groupBy("fp").agg(F.min(key).alias("least"))
     linked = connected_components(fingerprint_links(distinct, bits))
-    grouped = distinct.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    grouped = distinct.join(linked.withColumnRenamed("node", "fp").hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     ids = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = grouped.join(ids, "component").select("fp", "component_id")
-    return all_fps.join(labels, "fp").select(key, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    labels = grouped.join(ids.hint("merge"), "component").select("fp", "component_id")
+    return all_fps.join(labels.hint("merge"), "fp").select(key, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")

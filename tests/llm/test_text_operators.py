@@ -98,6 +98,14 @@ def test_fingerprint_keys_find_all_pairs(spark):
     assert connected_components(links).where("component = 0").count() == 300
 
 
+def test_linking_broadcasts_nothing(odd_rows):
+    found = near_duplicates(odd_rows)
+    links = fingerprint_links(found.select(F.conv("fingerprint", 16, -10).cast("long").alias("fp")).distinct())
+    for rows in (found, links):
+        rows.collect()
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_duplicates(odd_rows, no_rows):
     rows = {(r.doc_id, r.fingerprint, r.component_id) for r in near_duplicates(odd_rows).collect()}
     groups = {i: g for i, _, g in rows}

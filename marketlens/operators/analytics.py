@@ -7,6 +7,7 @@ links, a calendar dimension and approximate distinct users.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -144,11 +145,13 @@ def approx_item_unique_viewers(impressions: DataFrame, rsd: float = APPROX_RSD)
     """Exact views and estimated distinct viewers per listing key.
 
     Sketches merge map-side, so a hot listing or a hot viewer costs one
-    sketch per task, not a shuffle of its rows.
+    sketch per task, not a shuffle of its rows. A sketch is as small as its
+    viewers are few, and Spark sorts sketches that memory can't hold.
     """
+    size = math.ceil(2 * math.log2(1.04 / rsd))  # the error falls with the root of a sketch's 2**size cells
     return impressions.groupBy("item_key").agg(
         F.count(F.lit(1)).alias("total_views"),
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_unique_viewers"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(size))).alias("approx_unique_viewers"))
 
 
 def seller_daily_activity(items: DataFrame, purchases: DataFrame) -> DataFrame:

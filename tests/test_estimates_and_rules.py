@@ -34,6 +34,11 @@ def test_approx_item_viewers_bounds(spark, odd):
         assert err <= (2 if r["u"] < 40 else 0.05 * r["u"])
 
 
+def test_viewer_sketches_need_not_fit_in_memory(spark, sf001):
+    plan = jobs.approx_item_unique_viewers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan  # falls back to sorting; plain hash aggregates hold full-size sketches
+
+
 def test_approx_counts_ignore_null_users(spark):
     # made-up rows: one day whose users are all null, one with repeats
     df = spark.createDataFrame(

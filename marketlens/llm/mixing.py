@@ -3,8 +3,9 @@
 Each byte is predicted as eight bits. For every bit, hashed contexts of one to
 four bytes each give a prediction, learned from counts over all training
 documents. A gate, the bit's place and whether the longest context is known,
-selects the weights that combine them; the weights come from online logistic
-gradient steps in every task, averaged. Along a document the combined
+selects the weights that combine them. A prediction depends on the byte and the
+context before it alone, so the weights are learned from the counts of these:
+logistic regression over every training byte. Along a document the combined
 prediction is refined by how well it did on the document so far.
 
 Word counts over the same training documents give a plain baseline.
@@ -150,15 +151,18 @@ class Mixer:
             odds, known = steps.astype(np.float32), steps[-1] != 0
             yield odds, known, np.where(known, weights[1] @ odds, weights[0] @ odds) * signs[level]
 
-    def learn(self, padded: np.ndarray, places: np.ndarray, rate: float = 0.1) -> None:
-        """Online gradient steps over a slice of texts."""
+    def slopes(self, padded: np.ndarray, places: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """For each level and gate: gradient and curvature of the log probability of bytes that occur ``n`` times each."""
+        out = np.zeros((*self.weights.shape[:2], len(ORDERS) * (len(ORDERS) + 1)))
         for start in range(0, len(places), _PART):
-            part = places[start:start + _PART]
+            part, times = places[start:start + _PART], n[start:start + _PART]
             for level, (odds, known, logit) in enumerate(self.logits(padded, part)):
                 sign = ((padded[part] >> np.uint64(7 - level)) & np.uint64(1)).astype(np.float32) * 2 - 1
-                error = sign / (1 + np.exp(np.clip(logit, -30, 30)))
+                miss = 1 / (1 + np.exp(np.clip(logit, -30, 30)))
                 for g, chosen in enumerate((~known, known)):
-                    self.weights[level, g] += rate / _SCALE ** 2 * (odds @ (error * chosen)) / max(1, chosen.sum()) * 8
+                    out[level, g, :len(ORDERS)] += odds @ (sign * miss * times * chosen)
+                    out[level, g, len(ORDERS):] += ((odds * (miss * (1 - miss) * times * chosen)) @ odds.T).ravel()
+        return out
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural log probability of each text and its end."""
@@ -190,24 +194,28 @@ class Mixer:
         return -np.add.reduceat(cost, first)
 
 
-def _fitted(training: DataFrame, mixer: Mixer) -> Mixer:
-    """Learns the weights in every task, from each sixteenth byte of every text, and averages them."""
-    shared = training.sparkSession.sparkContext.broadcast(mixer)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mine, n = Mixer(shared.value.tables), 0
-        for batch in batches:
-            for _, data, offsets in text_slices(batch, "text", _SLICE):
-                padded, places, _ = _laid_out(data, offsets)
-                mine.learn(padded, places[::16])
-                n += len(places)
-        w = mine.weights.ravel().astype(np.float64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(w))), pa.array(w * n), pa.array(np.full(len(w), n))], names=["at", "w", "n"])
-
-    rows = training.select("text").mapInArrow(run, "at long, w double, n long").groupBy("at").agg(F.sum("w").alias("w"), F.sum("n").alias("n")).collect()
-    for r in rows:
-        if r.n:
-            mixer.weights.ravel()[r["at"]] = r.w / r.n
+def _fitted(grams: DataFrame, mixer: Mixer, rounds: int = 4) -> Mixer:
+    """Learns the weights from all training bytes by Newton steps over their counts."""
+    for _ in range(rounds):
+        shared = grams.sparkSession.sparkContext.broadcast(mixer)
+
+        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(1)
+            for batch in batches:
+                gram, n = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+                padded = np.stack([gram >> np.uint64(8 * k) & np.uint64(255) for k in range(_PAD, -1, -1)], axis=1).ravel()
+                sums = sums + shared.value.slopes(padded, np.arange(_PAD, len(padded), _PAD + 1), n).ravel()
+            if len(sums) > 1:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], names=["at", "s"])
+
+        rows = grams.mapInArrow(run, "at long, s double").groupBy("at").agg(F.sum("s").alias("s")).orderBy("at").collect()
+        shared.unpersist()
+        if not rows:
+            break
+        sums = np.array([r.s for r in rows]).reshape(*mixer.weights.shape[:2], -1)
+        slope, curve = sums[..., :len(ORDERS)], sums[..., len(ORDERS):].reshape(*mixer.weights.shape, len(ORDERS))
+        # a little more curvature keeps weights where they are that the texts say nothing about
+        mixer.weights += np.linalg.solve(curve + np.eye(len(ORDERS)) * _SCALE ** 2, slope[..., None])[..., 0].astype(np.float32)
     return mixer
 
 
@@ -235,7 +243,8 @@ def score_documents(documents: DataFrame, held_out: str, frequent: int = 1 << 20
     known = words.where(F.col("n") >= least).toArrow()
     known_words, known_counts = known["word"].to_numpy(), known["n"].to_numpy()
     order = np.argsort(known_words)
-    mixer = _fitted(training, Mixer(_tables(_tallied(training, _grams))))
+    grams = stored(_tallied(training, _grams), "grams")
+    mixer = _fitted(grams, Mixer(_tables(grams)))
     shared = spark.sparkContext.broadcast((mixer, known_words[order], known_counts[order]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from marketlens.llm.bpe import ReusingEncoder, decode_documents, encode_document
 from marketlens.llm.components import connected_components
 from marketlens.llm.decontamination import find_benchmark_passages, passage_report
 from marketlens.llm.importance import draw_by_importance, kth_largest, select_documents
-from marketlens.llm.mixing import score_documents
+from marketlens.llm.mixing import Mixer, _fitted, _grams, _tables, _tallied, score_documents
 from marketlens.llm.simhash import fingerprint, fingerprint_links, near_duplicates, segment_keys
 from marketlens.llm.substrings import kept_words_report, repeated_passages
 from marketlens.llm.text import NOT_SPACE, Words, text_slices
@@ -106,6 +106,21 @@ def test_linking_broadcasts_nothing(odd_rows):
         assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_mixing_weights_fit_every_byte(spark):
+    draw = random.Random(4)  # made-up words
+    words = ["".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(80)]
+    texts = spark.createDataFrame([(" ".join(draw.choices(words, k=40)),) for _ in range(60)], "text string")
+    grams = _tallied(texts, _grams)
+    found = grams.toArrow()
+    key, n = found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    assert n.sum() == sum(len(r.text) + 1 for r in texts.collect())
+    padded = np.stack([key >> np.uint64(8 * k) & np.uint64(255) for k in range(4, -1, -1)], axis=1).ravel()
+    fresh = Mixer(_tables(grams))
+    before = np.abs(fresh.slopes(padded, np.arange(4, len(padded), 5), n)[..., :4]).sum()
+    after = np.abs(_fitted(grams, fresh).slopes(padded, np.arange(4, len(padded), 5), n)[..., :4]).sum()
+    assert after < before / 10  # near the top of the likelihood of all bytes together
+
+
 def test_near_duplicates(odd_rows, no_rows):
     rows = {(r.doc_id, r.fingerprint, r.component_id) for r in near_duplicates(odd_rows).collect()}
     groups = {i: g for i, _, g in rows}

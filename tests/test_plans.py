@@ -3,9 +3,12 @@ table rows, and scans that read only the columns a job uses."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marketlens import jobs
+from marketlens.operators import marts
 
 PURE_JOBS = [
     "mart_daily_metrics", "daily_metrics_with_searches", "dim_users", "dim_items", "fct_purchases",
@@ -45,3 +48,13 @@ def test_daily_mart_scans_only_needed_columns(spark, sf001):
         schema = line.split("ReadSchema:")[1]
         assert "user_id" in schema and "impression_date" in schema
         assert "item_id" not in schema and "position" not in schema
+
+
+@pytest.mark.parametrize("build", [
+    lambda items, purchases, days: marts.mart_category_performance(items, purchases, days, jobs.RUN_TS),
+], ids=["category"])
+def test_marts_sum_item_days_before_they_join_listings(spark, sf001, build):
+    days = jobs.fct_item_engagement(spark, sf001).localCheckpoint()
+    mart = build(jobs.stg_items(spark, sf001), jobs.stg_purchases(spark, sf001), days)
+    plan = mart._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Aggregate \[item_key#\d+\], \[item_key#\d+, sum\(impressions", plan)

@@ -78,3 +78,19 @@ def test_lookback_catches_late_rows(spark, sf001):
     dated = "impression_date IS NOT NULL"
     assert wide["stg_impressions"].where(dated).count() == full["stg_impressions"].where(dated).count()
     assert strict["stg_impressions"].where(dated).count() <= wide["stg_impressions"].where(dated).count()
+
+
+def test_stored_item_days_keep_an_item_in_one_file_a_month(spark, sf001):
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    work = tempfile.mkdtemp(prefix="item-days-")
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        refresh.write_model(jobs.fct_item_engagement(spark, sf001), work, "fct_item_engagement")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    stored = storage.read_stored(spark, work, "fct_item_engagement", with_partition=True)
+    files = stored.select("item_key", "month", F.input_file_name().alias("file")).distinct()
+    assert files.count() == stored.select("item_key", "month").distinct().count()

@@ -52,7 +52,8 @@ def test_daily_mart_scans_only_needed_columns(spark, sf001):
 
 @pytest.mark.parametrize("build", [
     lambda items, purchases, days: marts.mart_category_performance(items, purchases, days, jobs.RUN_TS),
-], ids=["category"])
+    lambda items, purchases, days: marts.mart_seller_performance(items, purchases, days, jobs.AS_OF, jobs.RUN_TS),
+], ids=["category", "seller"])
 def test_marts_sum_item_days_before_they_join_listings(spark, sf001, build):
     days = jobs.fct_item_engagement(spark, sf001).localCheckpoint()
     mart = build(jobs.stg_items(spark, sf001), jobs.stg_purchases(spark, sf001), days)

@@ -94,3 +94,16 @@ def test_stored_item_days_keep_an_item_in_one_file_a_month(spark, sf001):
     stored = storage.read_stored(spark, work, "fct_item_engagement", with_partition=True)
     files = stored.select("item_key", "month", F.input_file_name().alias("file")).distinct()
     assert files.count() == stored.select("item_key", "month").distinct().count()
+
+
+def test_a_new_month_meets_no_earlier_month_of_the_stored_table(spark):
+    work = tempfile.mkdtemp(prefix="months-")
+    schema = "purchase_key string, purchase_date date"
+    days = [dt.date(2025, 1, 31), dt.date(2025, 2, 1), dt.date(2025, 2, 28), None]
+    refresh.write_model(spark.createDataFrame([(str(d), d) for d in days], schema), work, "fct_purchases")
+    assert refresh.stored_since(spark, work, "fct_purchases", dt.date(2025, 1, 31)).count() == 2
+    assert storage.has_months_from(spark, work, "fct_purchases", dt.date(2025, 2, 1))
+    assert not storage.has_months_from(spark, work, "fct_purchases", dt.date(2025, 3, 1))
+    batch = spark.createDataFrame([("new", dt.date(2025, 3, 1))], schema)
+    refresh.upsert_stored(spark, work, "fct_purchases", batch, ["purchase_key"], since=dt.date(2025, 2, 28))
+    assert storage.read_stored(spark, work, "fct_purchases").count() == 5

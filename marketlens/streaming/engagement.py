@@ -23,7 +23,7 @@ from ..functions.keys import monthly_key
 from ..plans import storage
 from ..plans.incremental import incremental_upsert
 from ..schemas import DROP_MONTH, FEEDS, raw_schema
-from ..sources.csv import READ_OPTIONS, restore_empty_strings
+from ..sources.csv import most_parts, read_options, restore_empty_strings
 
 
 # A file stream skips files dated more than this before the newest one it has
@@ -189,12 +189,14 @@ def ingest_new_drops(spark: SparkSession, drops_root: str, feed: str, target: st
     schema; the file sink's log and the checkpoint make each file count
     once across stops and restarts. ``target`` must be written by no
     batch job, since readers of a streaming sink follow its log only.
-    The run processes what is available, then stops.
+    The run processes what is available, then stops. ``max_files`` limits
+    the monthly files of one trigger; a file stored in parts counts once,
+    so its parts are parsed side by side.
     """
-    reader = (spark.readStream.schema(FEEDS[feed].schema).options(**READ_OPTIONS).option("mode", "FAILFAST")
+    reader = (spark.readStream.schema(FEEDS[feed].schema).options(**read_options(feed)).option("mode", "FAILFAST")
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = reader.option("maxFilesPerTrigger", max_files * most_parts(spark, drops_root, feed))
     rows = restore_empty_strings(reader.csv(f"{drops_root.rstrip('/')}/raw/*/{feed}.csv"))
     ym = F.regexp_extract(F.col("_metadata.file_path"), r"/raw/(\d{4}-\d{2})/", 1)
     rows = rows.withColumn(DROP_MONTH, F.concat(ym, F.lit("-01")).cast("date"))

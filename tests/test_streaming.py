@@ -111,3 +111,18 @@ def test_older_dated_drop_file_is_ingested(spark):
         os.utime(path, (time.time() - age * 86400,) * 2)
         rows = engagement.ingest_new_drops(spark, work, "impressions", f"{work}/target", f"{work}/checkpoint")
     assert rows.count() == 2
+
+
+def test_parts_of_a_monthly_file_are_ingested_together(spark):
+    import os
+
+    work = tempfile.mkdtemp(prefix="parted-drop-")
+    header = "impression_id,search_id,user_id,item_id,position,timestamp,impression_date\n"
+    for month in ("2025-01", "2025-02"):  # made-up rows, each month stored in four parts
+        os.makedirs(f"{work}/raw/{month}/impressions.csv")
+        for part in range(4):
+            with open(f"{work}/raw/{month}/impressions.csv/part-{part}.csv", "w", encoding="utf-8") as out:
+                out.write(f"{header}{part},1,1,1,1,{month}-02 10:00:00,{month}-02\n")
+    rows = engagement.ingest_new_drops(spark, work, "impressions", f"{work}/target", f"{work}/checkpoint", max_files=1)
+    assert rows.count() == rows.distinct().count() == 8
+    assert len([n for n in os.listdir(f"{work}/checkpoint/commits") if n.isdigit()]) == 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from marketlens import jobs
 from marketlens.operators import facts
 from marketlens.plans import refresh, storage
@@ -20,3 +22,30 @@ def test_staged_tables_are_written_whole_from_raw_rows(spark, sf001, tmp_path):
     refresh.write_staged(read_feed(spark, sf001, "clicks", with_drop_month=False), str(tmp_path), "stg_clicks", jobs.RUN_TS)
     stored = storage.read_stored(spark, str(tmp_path), "stg_clicks").select(*clicks.columns)
     assert stored.count() == clicks.count() and stored.exceptAll(clicks).count() == 0
+
+
+@pytest.mark.parametrize("name", ["dim_items", "fct_purchases", "fct_item_engagement"])
+def test_listings_are_joined_by_the_short_parts_of_their_keys(spark, sf001, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("_key#" in line for line in shuffles)
+
+
+def test_staged_tables_are_stored_without_a_shuffle(spark, sf001, tmp_path):
+    source = read_feed(spark, sf001, "clicks", with_drop_month=False)
+    spark.sparkContext.setJobGroup("staged write", "")
+    try:
+        refresh.write_staged(source, str(tmp_path), "stg_clicks", jobs.RUN_TS)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs_run = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("staged write")]
+    assert jobs_run and all(len(j.stageIds) == 1 for j in jobs_run)
+    month = storage.read_stored(spark, str(tmp_path), "stg_clicks", with_partition=True).where("month = '2025-03-01'")
+    rows = [tuple(r) for r in month.select("click_date", "user_id", "item_id").collect()]
+    assert rows and rows == sorted(rows)

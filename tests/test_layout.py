@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.operators import facts
+from marketlens.functions.keys import packed_key
+from marketlens.operators import facts, quality
 from marketlens.plans import refresh, storage
+from marketlens.rules import Rule
 from marketlens.sources.tables import read_feed
 
 
@@ -49,3 +52,23 @@ def test_staged_tables_are_stored_without_a_shuffle(spark, sf001, tmp_path):
     month = storage.read_stored(spark, str(tmp_path), "stg_clicks", with_partition=True).where("month = '2025-03-01'")
     rows = [tuple(r) for r in month.select("click_date", "user_id", "item_id").collect()]
     assert rows and rows == sorted(rows)
+
+
+def test_packed_keys_are_equal_where_their_text_is(spark):
+    hexed = "0123456789abcdef" * 2
+    texts = ["", "a", "k" * 16, "k" * 32, hexed, hexed.upper(), hexed[:30], bytes.fromhex("41" * 16).decode(), "41" * 16, "\u00e9", None]
+    rows = spark.createDataFrame([(t,) for t in texts * 2], "t string")
+    packed = rows.select("t", packed_key("t").alias("p")).distinct().collect()
+    assert len(packed) == len({r.p for r in packed}) == len(texts)
+    assert {r.t: r.p for r in packed}[None] is None
+    assert len({r.t: r.p for r in packed}[hexed]) == 16
+
+
+def test_unique_rules_shuffle_packed_keys(spark):
+    key = F.md5(F.col("id").cast("string"))
+    rows = spark.range(1000).select(key.alias("k")).union(spark.range(3).select(key)).union(spark.range(2).select(F.lit(None).cast("string")))
+    report = quality.quality_report({"t": rows}, [Rule("t", "k", "unique")])
+    assert report.first().failures == 3
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("hashpartitioning(k#" in line for line in shuffles)

@@ -50,6 +50,11 @@ def _contexts(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
     return sum(padded[places - k] << np.uint64(8 * (k - 1)) for k in range(1, _PAD + 1))
 
 
+def _with_contexts(padded: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The byte at each place with the longest context before it."""
+    return _contexts(padded, places) << np.uint64(8) | padded[places]
+
+
 def _lines(context: np.ndarray, ahead: np.ndarray | int = 0) -> list[np.ndarray]:
     """Where each order's predictions for a context and the four bits known of the next byte, if any, begin.
 
@@ -102,7 +107,7 @@ def _tallied(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarr
 def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each byte with the longest context before it."""
     padded, places, _ = _laid_out(data, offsets)
-    return _contexts(padded, places) << np.uint64(8) | padded[places]
+    return _with_contexts(padded, places)
 
 
 def _word_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -139,12 +144,12 @@ class Mixer:
         self.tables = tables
         self.weights = np.full((8, 2, len(ORDERS)), 1 / len(ORDERS) / _SCALE, dtype=np.float32)
 
-    def logits(self, padded: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each bit of the bytes at some places: the contexts' predictions, whether the longest is known, and the log odds of the bit as it is."""
-        byte = padded[places].astype(np.int64)
+    def logits(self, grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit of bytes with their contexts: the contexts' predictions, whether the longest is known, and the log odds of the bit as it is."""
+        byte = (grams & np.uint64(255)).astype(np.int64)
         signs = np.ascontiguousarray(np.unpackbits(byte.astype(np.uint8)[:, None], axis=1).T).astype(np.float32) * 2 - 1
-        steps, at = np.empty((len(ORDERS), len(places)), dtype=np.int8), np.empty_like(byte)
-        for level, lines, node in _bits(byte, _contexts(padded, places)):
+        steps, at = np.empty((len(ORDERS), len(grams)), dtype=np.int8), np.empty_like(byte)
+        for level, lines, node in _bits(byte, grams >> np.uint64(8)):
             weights = self.weights[level]
             for row, table, line in zip(steps, self.tables, lines):
                 np.take(table, np.add(line, node, out=at), out=row, mode="clip")
@@ -154,10 +159,11 @@ class Mixer:
     def slopes(self, padded: np.ndarray, places: np.ndarray, n: np.ndarray) -> np.ndarray:
         """For each level and gate: gradient and curvature of the log probability of bytes that occur ``n`` times each."""
         out = np.zeros((*self.weights.shape[:2], len(ORDERS) * (len(ORDERS) + 1)))
-        for start in range(0, len(places), _PART):
-            part, times = places[start:start + _PART], n[start:start + _PART]
-            for level, (odds, known, logit) in enumerate(self.logits(padded, part)):
-                sign = ((padded[part] >> np.uint64(7 - level)) & np.uint64(1)).astype(np.float32) * 2 - 1
+        grams = _with_contexts(padded, places)
+        for start in range(0, len(grams), _PART):
+            part, times = grams[start:start + _PART], n[start:start + _PART]
+            for level, (odds, known, logit) in enumerate(self.logits(part)):
+                sign = ((part >> np.uint64(7 - level)) & np.uint64(1)).astype(np.float32) * 2 - 1
                 miss = 1 / (1 + np.exp(np.clip(logit, -30, 30)))
                 for g, chosen in enumerate((~known, known)):
                     out[level, g, :len(ORDERS)] += odds @ (sign * miss * times * chosen)
@@ -172,15 +178,17 @@ class Mixer:
         within = np.arange(len(places)) - np.repeat(first, sizes)
         starts = np.flatnonzero(within % _SEGMENT == 0)
         lengths = np.diff(np.append(starts, len(places)))
-        logits = np.empty((8, len(places)), dtype=np.float32)
-        slope = np.zeros(len(places), dtype=np.float32)
+        # a byte is predicted once for all places where it follows the same context
+        grams, which = np.unique(_with_contexts(padded, places), return_inverse=True)
+        logits = np.empty((len(grams), 8), dtype=np.float32)
+        slope = np.zeros(len(grams), dtype=np.float32)
         # in parts that fit the processor's cache
-        for start in range(0, len(places), _PART):
+        for start in range(0, len(grams), _PART):
             part = slice(start, start + _PART)
-            for level, (_, _, logit) in enumerate(self.logits(padded, places[part])):
-                logits[level, part] = logit
+            for level, (_, _, logit) in enumerate(self.logits(grams[part])):
+                logits[part, level] = logit
                 slope[part] += logit / (1 + np.exp(np.minimum(logit, 30)))
-        gradient = np.add.reduceat(slope, starts, dtype=np.float64)
+        gradient = np.add.reduceat(slope[which], starts, dtype=np.float64)
         before = np.cumsum(gradient) - gradient
         opening = np.searchsorted(starts, first)
         seen = within[starts]
@@ -189,7 +197,7 @@ class Mixer:
         cost = np.empty(len(places))
         for start in range(0, len(places), _PART):
             part = slice(start, start + _PART)
-            against = 1 + np.exp(np.minimum(-logits[:, part] * scale[part], 20))
+            against = 1 + np.exp(np.minimum(np.ascontiguousarray(np.take(logits, which[part], axis=0).T) * -scale[part], 20))
             cost[part] = np.log(against[:4].prod(axis=0)) + np.log(against[4:].prod(axis=0))
         return -np.add.reduceat(cost, first)
 

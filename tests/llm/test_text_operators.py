@@ -121,6 +121,21 @@ def test_mixing_weights_fit_every_byte(spark):
     assert after < before / 10  # near the top of the likelihood of all bytes together
 
 
+def test_a_byte_is_predicted_once_for_all_places_with_the_same_context():
+    class Counting(Mixer):
+        predicted = 0
+
+        def logits(self, grams):
+            self.predicted += len(grams)
+            return super().logits(grams)
+
+    mixer = Counting(np.random.default_rng(5).integers(-99, 99, (4, 1 << 21)).astype(np.int8))
+    text = b"one two three " * 200
+    scores = mixer.score(np.frombuffer(text * 3, dtype=np.uint8), np.arange(4) * len(text))
+    assert mixer.predicted < 30
+    assert np.allclose(scores, mixer.score(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))[0])
+
+
 def test_near_duplicates(odd_rows, no_rows):
     rows = {(r.doc_id, r.fingerprint, r.component_id) for r in near_duplicates(odd_rows).collect()}
     groups = {i: g for i, _, g in rows}

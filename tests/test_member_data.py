@@ -11,7 +11,7 @@ from marketlens import jobs
 from marketlens.operators.buyers import next_month_buyers
 from marketlens.operators.drift import drop_drift_report
 from marketlens.plans.environments import copy_environment
-from marketlens.plans.erasure import erase_members
+from marketlens.plans.erasure import _erase_from_drops, erase_members
 from marketlens.plans.refresh import MODEL_ORDER
 from marketlens.plans.storage import read_stored
 from marketlens.schemas import FEEDS
@@ -50,6 +50,19 @@ def test_erased_members_are_gone_everywhere_and_figures_stay(spark, sf001, tmp_p
     assert erase() == {n: (total - deleted, 0, 0) for n, (total, deleted, _) in first.items()}
 
 
+def test_compressed_monthly_files_stay_compressed_without_the_erased_members(spark, sf001, tmp_path):
+    sizes = {}
+    for compression in ("none", "gzip"):
+        root = tmp_path / compression
+        csv_export_monthly(spark, {"purchases": read_feed(spark, sf001, "purchases")}, str(root), compression=compression)
+        _erase_from_drops(spark, str(root), "purchases", lambda ids: ids % 5 == 0)
+        sizes[compression] = sum(f.stat().st_size for f in root.glob("raw/*/purchases.csv/part-*"))
+        rows = read_drops(spark, str(root), drop_months_present(spark, str(root)), "purchases")
+        assert rows.count() == read_feed(spark, sf001, "purchases").count()
+        assert not [i for i in member_ids(rows) if i is not None and i % 5 == 0]
+    assert sizes["gzip"] < sizes["none"] * 0.7
+
+
 def test_references_hold_in_a_copied_environment(spark, odd, tmp_path):
     target = str(tmp_path)
     copy_environment(spark, odd, target, lambda ids: ids.isin(3, 30, 31)).collect()
